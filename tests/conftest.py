@@ -1,3 +1,4 @@
+import datetime
 import os
 
 import duckdb
@@ -35,10 +36,10 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     for c in out.columns:
         s = out[c]
         if pd.api.types.is_datetime64_any_dtype(s):
-            out[c] = pd.to_datetime(s).astype("datetime64[us]")
+            out[c] = pd.to_datetime(s).astype("datetime64[us]").astype(object)
         elif s.dtype == object:
             out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else
-                           (v.isoformat() if hasattr(v, "isoformat") else v))
+                           (pd.Timestamp(v) if isinstance(v, (datetime.date, datetime.datetime)) else v))
     return out
 
 
