@@ -19,7 +19,7 @@ gap runs and after-gap detection need.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,12 +36,18 @@ def _bucket_default(df: DataFrame, order: str) -> Column:
 
 
 def ordered_scan(df: DataFrame, by: Sequence[str], order: str, values: Sequence[str],
-                 bucket: Column | None = None) -> DataFrame:
+                 bucket: Column | None = None,
+                 eligible: Mapping[str, Column] | None = None) -> DataFrame:
     """Adds, per row, its 0-based position in the series and for each value ``v``:
 
-    * ``_v_prev``: struct(pos, val, ord) of the last present ``v`` at or before the row;
-    * ``_v_next``: struct(pos, val, ord) of the first present ``v`` at or after the row;
-    * ``_v_seen``: number of present ``v`` at or before the row;
+    * ``_v_pos``: 0-based position among the rows eligible for ``v``
+      (all rows unless ``eligible[v]`` says otherwise), so a fill over a
+      subset numbers that subset without building a second series;
+    * ``_v_prev``: struct(pos, val, ord) of the last present eligible ``v``
+      at or before the row;
+    * ``_v_next``: struct(pos, val, ord) of the first present eligible ``v``
+      at or after the row;
+    * ``_v_seen``: number of present eligible ``v`` at or before the row;
     * ``_v_prev_missing``: whether the previous row's ``v`` is missing (NULL on the first row).
 
     ``order`` must be unique within a series.  ``bucket`` splits a series
@@ -49,96 +55,114 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order: str, values: Sequence[
     as ``order`` grows (the default is the day of a time order).
     """
     by = list(by)
+    eligible = dict(eligible or {})
     bucket = _bucket_default(df, order) if bucket is None else bucket
     d = df.withColumn("_b", bucket)
+    for v in values:
+        d = d.withColumn(f"_{v}_ok", F.coalesce(eligible.get(v, F.lit(True)), F.lit(False)))
     wb = Window.partitionBy(*by, "_b").orderBy(order)
     run = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rev = Window.partitionBy(*by, "_b").orderBy(F.col(order).desc()) \
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_r", F.row_number().over(wb) - 1)
+    cols = {"_r": F.row_number().over(wb) - 1}
+    for v in values:
+        cols[f"_{v}_lc"] = F.count_if(F.col(f"_{v}_ok")).over(run) - 1
+    d = d.withColumns(cols)
+
+    def here(v: str) -> Column:
+        return F.when(F.col(f"_{v}_ok") & F.col(v).isNotNull(),
+                      F.struct(F.col(f"_{v}_lc").alias("r"), F.col(v).alias("val"), F.col(order).alias("ord")))
+
     cols = {}
     for v in values:
-        here = F.when(F.col(v).isNotNull(), F.struct(F.col("_r").alias("r"), F.col(v).alias("val"),
-                                                     F.col(order).alias("ord")))
-        cols[f"_{v}_lp"] = F.last(here, ignorenulls=True).over(run)
-        cols[f"_{v}_np"] = F.last(here, ignorenulls=True).over(rev)
-        cols[f"_{v}_cp"] = F.count(F.col(v)).over(run)
+        present = F.col(f"_{v}_ok") & F.col(v).isNotNull()
+        cols[f"_{v}_lp"] = F.last(here(v), ignorenulls=True).over(run)
+        cols[f"_{v}_np"] = F.last(here(v), ignorenulls=True).over(rev)
+        cols[f"_{v}_cp"] = F.count_if(present).over(run)
         cols[f"_{v}_lm"] = F.lag(F.col(v).isNull()).over(wb)
     d = d.withColumns(cols)
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     for v in values:
-        here = F.when(F.col(v).isNotNull(), F.struct(F.col("_r").alias("r"), F.col(v).alias("val"),
-                                                     F.col(order).alias("ord")))
-        aggs += [F.min(here).alias(f"_{v}_first"), F.max(here).alias(f"_{v}_last"),
-                 F.count(F.col(v)).alias(f"_{v}_cnt"),
+        aggs += [F.min(here(v)).alias(f"_{v}_first"), F.max(here(v)).alias(f"_{v}_last"),
+                 F.count_if(F.col(f"_{v}_ok")).alias(f"_{v}_ecnt"),
+                 F.count_if(F.col(f"_{v}_ok") & F.col(v).isNotNull()).alias(f"_{v}_cnt"),
                  F.max(F.struct(F.col("_r"), F.col(v).isNull().alias("m")))["m"].alias(f"_{v}_endm")]
     s = d.groupBy(*by, "_b").agg(*aggs)
     ws = Window.partitionBy(*by).orderBy("_b")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    s = s.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    after = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cols = {"_off": F.coalesce(F.sum("_n").over(before), F.lit(0))}
+    for v in values:
+        cols[f"_{v}_eoff"] = F.coalesce(F.sum(f"_{v}_ecnt").over(before), F.lit(0))
+    s = s.withColumns(cols)
 
-    def glob(st: str) -> Column:
-        return F.when(F.col(st).isNotNull(), F.struct((F.col("_off") + F.col(st)["r"]).alias("pos"),
-                                                      F.col(st)["val"].alias("val"),
-                                                      F.col(st)["ord"].alias("ord")))
+    def glob(v: str, st: str) -> Column:
+        return F.when(F.col(st).isNotNull(),
+                      F.struct((F.col(f"_{v}_eoff") + F.col(st)["r"]).alias("pos"),
+                               F.col(st)["val"].alias("val"), F.col(st)["ord"].alias("ord")))
 
-    after = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    scols = {}
+    cols = {}
     for v in values:
-        scols[f"_{v}_gfirst"] = glob(f"_{v}_first")
-        scols[f"_{v}_glast"] = glob(f"_{v}_last")
-    s = s.withColumns(scols)
-    scols = {}
+        cols[f"_{v}_gfirst"] = glob(v, f"_{v}_first")
+        cols[f"_{v}_glast"] = glob(v, f"_{v}_last")
+    s = s.withColumns(cols)
+    cols = {}
     for v in values:
-        scols[f"_{v}_cin_prev"] = F.last(f"_{v}_glast", ignorenulls=True).over(before)
-        scols[f"_{v}_cin_next"] = F.last(f"_{v}_gfirst", ignorenulls=True).over(after)
-        scols[f"_{v}_cin_seen"] = F.coalesce(F.sum(f"_{v}_cnt").over(before), F.lit(0))
-        scols[f"_{v}_cin_m"] = F.lag(f"_{v}_endm").over(ws)
-    s = s.withColumns(scols)
-    keep = [*by, "_b", "_off"] + [f"_{v}_{k}" for v in values for k in ("cin_prev", "cin_next", "cin_seen", "cin_m")]
+        cols[f"_{v}_cin_prev"] = F.last(f"_{v}_glast", ignorenulls=True).over(before)
+        cols[f"_{v}_cin_next"] = F.last(f"_{v}_gfirst", ignorenulls=True).over(after)
+        cols[f"_{v}_cin_seen"] = F.coalesce(F.sum(f"_{v}_cnt").over(before), F.lit(0))
+        cols[f"_{v}_cin_m"] = F.lag(f"_{v}_endm").over(ws)
+    s = s.withColumns(cols)
+    carried = ("eoff", "cin_prev", "cin_next", "cin_seen", "cin_m")
+    keep = [*by, "_b", "_off"] + [f"_{v}_{k}" for v in values for k in carried]
     out = d.join(s.select(*keep), [*by, "_b"])
 
-    def local(st: str) -> Column:
-        return F.when(F.col(st).isNotNull(), F.struct((F.col("_off") + F.col(st)["r"]).alias("pos"),
-                                                      F.col(st)["val"].alias("val"),
-                                                      F.col(st)["ord"].alias("ord")))
-
     res = {POS: F.col("_off") + F.col("_r")}
     for v in values:
-        res[f"_{v}_prev"] = F.coalesce(local(f"_{v}_lp"), F.col(f"_{v}_cin_prev"))
-        res[f"_{v}_next"] = F.coalesce(local(f"_{v}_np"), F.col(f"_{v}_cin_next"))
+        res[f"_{v}_pos"] = F.col(f"_{v}_eoff") + F.col(f"_{v}_lc")
+        res[f"_{v}_prev"] = F.coalesce(glob(v, f"_{v}_lp"), F.col(f"_{v}_cin_prev"))
+        res[f"_{v}_next"] = F.coalesce(glob(v, f"_{v}_np"), F.col(f"_{v}_cin_next"))
         res[f"_{v}_seen"] = F.col(f"_{v}_cin_seen") + F.col(f"_{v}_cp")
         res[f"_{v}_prev_missing"] = F.coalesce(F.col(f"_{v}_lm"), F.col(f"_{v}_cin_m"))
     out = out.withColumns(res)
     drop = ["_b", "_r", "_off"] + [f"_{v}_{k}" for v in values
-                                   for k in ("lp", "np", "cp", "lm", "cin_prev", "cin_next", "cin_seen", "cin_m")]
+                                   for k in ("ok", "lc", "lp", "np", "cp", "lm") + carried]
     return out.drop(*drop)
 
 
 def interpolated(v: str) -> Column:
     """Linear fill by position from the neighbours found by :func:`ordered_scan`.
 
-    Present values are kept; leading gaps stay NULL; trailing gaps repeat the
-    last present value.
+    Present values and rows not eligible for the fill are kept as they are;
+    leading gaps stay NULL; trailing gaps repeat the last present value.
     """
-    p, n = F.col(f"_{v}_prev"), F.col(f"_{v}_next")
-    between = p["val"] + (n["val"] - p["val"]) * (F.col(POS) - p["pos"]) / (n["pos"] - p["pos"])
-    return (F.when(F.col(v).isNotNull(), F.col(v))
-             .when(p.isNull(), F.lit(None).cast("double"))
+    p, n, i = F.col(f"_{v}_prev"), F.col(f"_{v}_next"), F.col(f"_{v}_pos")
+    between = p["val"] + (n["val"] - p["val"]) * (i - p["pos"]) / (n["pos"] - p["pos"])
+    return (F.when(F.col(v).isNotNull() | p.isNull(), F.col(v))
              .when(n.isNull(), p["val"])
              .otherwise(between))
 
 
 def scan_columns(values: Sequence[str]) -> list[str]:
-    return [POS] + [f"_{v}_{k}" for v in values for k in ("prev", "next", "seen", "prev_missing")]
+    return [POS] + [f"_{v}_{k}" for v in values for k in ("pos", "prev", "next", "seen", "prev_missing")]
 
 
 def interpolate(df: DataFrame, by: Sequence[str], order: str, values: Sequence[str],
-                bucket: Column | None = None) -> DataFrame:
-    """Fill each value column linearly by row position within its series."""
-    scanned = ordered_scan(df, by, order, values, bucket)
-    return scanned.withColumns({v: interpolated(v) for v in values}).drop(*scan_columns(values))
+                bucket: Column | None = None,
+                eligible: Mapping[str, Column] | None = None) -> DataFrame:
+    """Fill each value column linearly by row position within its series.
+
+    With ``eligible[v]`` only those rows take part in ``v``'s fill and are
+    renumbered without the others; the other rows keep their value.
+    """
+    eligible = dict(eligible or {})
+    scanned = ordered_scan(df, by, order, values, bucket, eligible)
+    fills = {}
+    for v in values:
+        ok = eligible.get(v)
+        fills[v] = interpolated(v) if ok is None else F.when(F.coalesce(ok, F.lit(False)), interpolated(v)).otherwise(F.col(v))
+    return scanned.withColumns(fills).drop(*scan_columns(values))
 
 
 def gap_runs(df: DataFrame, by: Sequence[str], order: str, value: str,

@@ -163,7 +163,7 @@ def run_approx_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------ reference SQL (DuckDB)
 
-def _edges_sql(table: str, pos: str) -> str:
+def region_edges_sql(table: str, pos: str) -> str:
     return f"""
   parts_{table} AS (SELECT {pos} AS pos, unnest(geometry) AS poly,
                            generate_subscripts(geometry, 1) AS part FROM {table}),
@@ -173,7 +173,7 @@ def _edges_sql(table: str, pos: str) -> str:
                     FROM rings_{table}, range(1, len(ring)) t(i))"""
 
 
-def _assign_sql(table: str, pos: str, points: str, point_id: str) -> str:
+def region_assign_sql(table: str, pos: str, points: str, point_id: str) -> str:
     """Brute force: every point against every edge whose latitude range covers it."""
     return f"""
   hits_{table} AS (
@@ -192,8 +192,8 @@ def _assign_sql(table: str, pos: str, points: str, point_id: str) -> str:
                        WHERE crossings % 2 = 1 AND NOT touches GROUP BY pid)"""
 
 
-_CD = f"WITH c AS ({CLEAN_CRASHES_SQL}),\n{_edges_sql('districts', 'district_pos')},\n" \
-      f"{_assign_sql('districts', 'district_pos', 'c', 'collision_id')}\n"
+_CD = f"WITH c AS ({CLEAN_CRASHES_SQL}),\n{region_edges_sql('districts', 'district_pos')},\n" \
+      f"{region_assign_sql('districts', 'district_pos', 'c', 'collision_id')}\n"
 
 ASSIGN_DISTRICT_SQL = _CD + """
 SELECT c.collision_id, a.pos AS district_pos, d.boro_cd
@@ -222,7 +222,7 @@ _AREA_SQL = """
                  x0 + mx / (3 * s) AS cx, y0 + my / (3 * s) AS cy FROM ring_m_{t})
     GROUP BY pos)"""
 
-DISTRICT_CENTROIDS_SQL = f"WITH {_edges_sql('districts', 'district_pos')},\n" \
+DISTRICT_CENTROIDS_SQL = f"WITH {region_edges_sql('districts', 'district_pos')},\n" \
     + _AREA_SQL.format(t="districts") + """
 SELECT d.district_pos, d.boro_cd, m.area, m.centroid_lon, m.centroid_lat
 FROM districts d JOIN metrics_districts m ON m.pos = d.district_pos
@@ -240,7 +240,7 @@ FROM s
 """
 
 DISTRICT_HOTSPOTS_SQL = f"WITH stats AS ({DISTRICT_STATS_SQL}),\n" \
-    + _edges_sql('districts', 'district_pos') + "," + _AREA_SQL.format(t="districts") + """
+    + region_edges_sql('districts', 'district_pos') + "," + _AREA_SQL.format(t="districts") + """
 SELECT row_number() OVER (ORDER BY n_per_km2 DESC NULLS LAST, district_pos)::INT AS rank,
        district_pos, boro_cd, n, n_per_km2, m.centroid_lon, m.centroid_lat
 FROM stats JOIN metrics_districts m ON m.pos = stats.district_pos
@@ -254,8 +254,8 @@ GROUP BY 1, 2, 3
 """
 
 REPORTED_BOROUGH_AGREEMENT_SQL = f"WITH c AS ({CLEAN_CRASHES_SQL}),\n" \
-    + _edges_sql('borough_shapes', 'borough_pos') + ",\n" \
-    + _assign_sql('borough_shapes', 'borough_pos', 'c', 'collision_id') + """
+    + region_edges_sql('borough_shapes', 'borough_pos') + ",\n" \
+    + region_assign_sql('borough_shapes', 'borough_pos', 'c', 'collision_id') + """
 , pairs AS (SELECT upper(c.borough) AS reported, upper(b.boro_name) AS located
             FROM c LEFT JOIN assigned_borough_shapes a ON a.pid = c.collision_id
             LEFT JOIN borough_shapes b ON b.borough_pos = a.pos)

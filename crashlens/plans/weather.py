@@ -103,16 +103,15 @@ def longest_gaps(rows: DataFrame, measure: str, slices=OUTAGE_SLICES) -> DataFra
     Each window is its own series.  ``start_bound`` is the present report
     before the run, or the run's own first report when it opens the window;
     ``end_bound`` is the next present report, NULL when the run reaches the
-    window's end.  ``slice_last`` is the window's last report.
+    window's end.  ``last`` is the run's last report, which is the window's
+    last report whenever ``end_bound`` is NULL.
     """
     tagged = _sliced(rows, slices)
     runs = series.gap_runs(tagged, ["station", "slice_start"], "valid", measure)
     top = series.longest_runs(runs, ["station", "slice_start"])
-    last = tagged.groupBy("station", "slice_start").agg(F.max("valid").alias("slice_last"))
-    return top.join(last, ["station", "slice_start"]).select(
-        "station", "slice_start", "length",
-        F.coalesce("before", "first").alias("start_bound"),
-        F.col("after").alias("end_bound"), "slice_last")
+    return top.select("station", "slice_start", "length",
+                      F.coalesce("before", "first").alias("start_bound"),
+                      F.col("after").alias("end_bound"), "last")
 
 
 def longest_sensor_gap(readings: DataFrame) -> DataFrame:
@@ -157,7 +156,7 @@ def outage_intervals(rows: DataFrame, slices=OUTAGE_SLICES) -> DataFrame:
     gaps = longest_gaps(rows, "sknt", slices)
     return gaps.select("station", "slice_start", "length",
                        F.col("start_bound").alias("outage_start"),
-                       F.coalesce("end_bound", "slice_last").alias("outage_end"))
+                       F.coalesce("end_bound", "last").alias("outage_end"))
 
 
 def clean_weather_readings(readings: DataFrame, station: str = DEFAULT_STATION,
@@ -172,22 +171,13 @@ def clean_weather_readings(readings: DataFrame, station: str = DEFAULT_STATION,
     """
     rows = station_reports(readings, MEASURES, station=station)
     outages = outage_intervals(rows, slices)
-    inside = rows.alias("r").join(
-        F.broadcast(outages).alias("o"),
-        (F.col("r.station") == F.col("o.station"))
-        & F.col("r.valid").between(F.col("o.outage_start"), F.col("o.outage_end")),
-        "left_semi")
-    flagged = rows.join(inside.select("station", "valid").withColumn("_out", F.lit(True)),
-                        ["station", "valid"], "left") \
-                  .withColumn("_wind_ok", F.col("_out").isNull()).drop("_out")
-    flagged = flagged.withColumn("_vis_ok", F.col("tmpf").isNotNull())
-    filled = series.interpolate(flagged, ["station"], "valid", ["p01i"])
-    filled = series.interpolate(filled.withColumn("_sknt_raw", F.col("sknt")),
-                                ["station", "_wind_ok"], "valid", ["sknt"])
-    filled = filled.withColumn("sknt", F.when(F.col("_wind_ok"), F.col("sknt")).otherwise(F.col("_sknt_raw")))
-    filled = series.interpolate(filled.withColumn("_vsby_raw", F.col("vsby")),
-                                ["station", "_vis_ok"], "valid", ["vsby"])
-    filled = filled.withColumn("vsby", F.when(F.col("_vis_ok"), F.col("vsby")).otherwise(F.col("_vsby_raw")))
+    o = F.broadcast(outages.select(F.col("station").alias("_o_station"), "outage_start", "outage_end"))
+    flagged = rows.join(o, (F.col("station") == F.col("_o_station"))
+                        & F.col("valid").between(F.col("outage_start"), F.col("outage_end")), "left")
+    flagged = flagged.withColumn("_wind_ok", F.col("_o_station").isNull()) \
+                     .drop("_o_station", "outage_start", "outage_end")
+    filled = series.interpolate(flagged, ["station"], "valid", ["sknt", "p01i", "vsby"],
+                                eligible={"sknt": F.col("_wind_ok"), "vsby": F.col("tmpf").isNotNull()})
     converted = filled.select(
         tf.floor_hour(F.col("valid")).alias("ts"),
         fahrenheit_to_celsius(F.col("tmpf")).alias("temp_c"),
