@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from crashlens.functions import time as tf
 from crashlens.functions.measures import safe_ratio, within
 from crashlens.operators.cleaning import latest_versions, recode
-from crashlens.operators.quality import null_counts
+from crashlens.operators.quality import location_consistency, null_counts
 from crashlens.session import new_output_path
-from crashlens.sources.tables import Tables
+from crashlens.sources.tables import CRASH_REPORTS, Tables
 
 LAT_RANGE = (38.0, 42.0)
 LON_RANGE = (-76.0, -72.0)
@@ -331,6 +331,10 @@ def run_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_counts(Tables(spark, data_dir).crash_reports)
 
 
+def run_location_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return location_consistency(Tables(spark, data_dir).crash_reports)
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 CLEAN_CRASHES_SQL = """
@@ -464,3 +468,20 @@ RARE_VEHICLE_LOCATIONS_SQL = _C + """
 SELECT collision_id, vehicle_raw, ts, lat, lon FROM c
 WHERE vehicle_raw IN ('Horse', 'Go kart') AND lat IS NOT NULL AND lon IS NOT NULL
 """
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, count(*) AS n_rows, count(*) - count({f.name}) AS n_missing, "
+    f"count({f.name}) AS n_present FROM crash_reports" for f in CRASH_REPORTS.fields)
+
+LOCATION_CONSISTENCY_SQL = """
+WITH p AS (SELECT *, string_split(substr(location, 2, length(location) - 2), ', ') AS parts FROM crash_reports),
+a AS (SELECT *, location IS NOT NULL AND coalesce(len(parts) = 2
+                 AND TRY_CAST(parts[1] AS DOUBLE) = latitude AND TRY_CAST(parts[2] AS DOUBLE) = longitude, false) AS agrees
+      FROM p)
+SELECT count(*) AS n_rows, count(location) AS n_text, count(*) FILTER (WHERE agrees) AS n_agree,
+       count(location) - count(*) FILTER (WHERE agrees) AS n_disagree,
+       count(*) FILTER (WHERE location IS NULL AND (latitude IS NOT NULL OR longitude IS NOT NULL)) AS n_orphan_numbers,
+       count(location) - count(*) FILTER (WHERE agrees) = 0
+         AND count(*) FILTER (WHERE location IS NULL AND (latitude IS NOT NULL OR longitude IS NOT NULL)) = 0 AS consistent
+FROM a
+"""

@@ -197,8 +197,9 @@ def run_weather_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def binned_weather_density(c: DataFrame, h: DataFrame, steps: int = 100, bins: int = 1000) -> DataFrame:
     """The density curves from values pre-binned to (hi-lo)/bins wide cells.
 
-    Bandwidths come from the exact values; only the kernel sums use bin
-    centres, which bounds the work per group by the number of occupied bins.
+    Bandwidths come from the exact values; the kernel sums use one point
+    per occupied bin, its weighted mean, which cancels the first-order
+    binning error and bounds the work per group by the number of bins.
     """
     pop = weather_populations(c, h)
     by = ["measure", "population"]
@@ -206,8 +207,9 @@ def binned_weather_density(c: DataFrame, h: DataFrame, steps: int = 100, bins: i
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     cell = F.floor((F.col("value") - F.col("lo")) / width)
     binned = (pop.join(F.broadcast(params.select("measure", "lo", "hi").distinct()), "measure")
-              .groupBy(*by, cell.alias("_cell"), "lo", "hi").agg(F.sum("w").alias("w"))
-              .select(*by, (F.col("lo") + (F.col("_cell") + 0.5) * width).alias("v"), "w"))
+              .groupBy(*by, cell.alias("_cell"))
+              .agg(F.sum("w").alias("w"), F.sum(F.col("w") * F.col("value")).alias("_wv"))
+              .select(*by, (F.col("_wv") / F.col("w")).alias("v"), "w"))
     return st.gaussian_density(binned, params, by, steps)
 
 

@@ -18,6 +18,8 @@ CASES = [
     ("weekday_hour_profile", cr.run_weekday_hour_profile, cr.WEEKDAY_HOUR_PROFILE_SQL, ["is_after", "weekday", "hour"]),
     ("first_located_crashes", cr.run_first_located_crashes, cr.FIRST_LOCATED_CRASHES_SQL, ["rank"]),
     ("rare_vehicle_locations", cr.run_rare_vehicle_locations, cr.RARE_VEHICLE_LOCATIONS_SQL, ["collision_id"]),
+    ("null_counts", cr.run_null_counts, cr.NULL_COUNTS_SQL, ["column_name"]),
+    ("location_consistency", cr.run_location_consistency, cr.LOCATION_CONSISTENCY_SQL, None),
 ]
 
 

@@ -28,3 +28,30 @@ CASES = [
 def test_exposure_reports_match_sql(spark, folder, name, run, sql, keys):
     d = data_dir(folder)
     check_against_sql(run(spark, d), duck(d), sql, keys, rtol=1e-7, atol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quantiles_within_rank_bound(spark, folder):
+    d = data_dir(folder)
+    got = ex.run_approx_weather_quantiles(spark, d).toPandas().set_index("measure")
+    con = duck(d)
+    hl = con.execute(ex._CH + "SELECT measure, value FROM hl").df()
+    for m, grp in hl.groupby("measure"):
+        vals = np.sort(grp["value"].to_numpy())
+        n = len(vals)
+        assert got.loc[m, "n"] == n
+        for p, col in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]:
+            ranks = np.nonzero(vals == got.loc[m, col])[0]
+            assert len(ranks) and np.min(np.abs(ranks - p * (n - 1))) <= 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01"])
+def test_binned_density_within_one_percent(spark, folder):
+    d = data_dir(folder)
+    exact = duck(d).execute(ex.WEATHER_DENSITY_SQL).df()
+    got = ex.run_binned_weather_density(spark, d).toPandas()
+    m = got.merge(exact, on=["measure", "population", "j"], suffixes=("", "_e"))
+    assert len(m) == len(exact) == len(got)
+    tol = np.maximum(0.01 * m["density_e"].abs(), 1e-6)
+    assert ((m["density"] - m["density_e"]).abs() <= tol).all()
+    assert np.allclose(m["x"], m["x_e"])
