@@ -31,6 +31,18 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, np.generic):
+        return v.item()
+    return v
+
+
+def _missing(v) -> bool:
+    return v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT or v is pd.NA
+
+
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -38,8 +50,8 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             out[c] = pd.to_datetime(s).astype("datetime64[us]").astype(object)
         elif s.dtype == object:
-            out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else
-                           (pd.Timestamp(v) if isinstance(v, (datetime.date, datetime.datetime)) else v))
+            out[c] = s.map(lambda v: None if _missing(v) else
+                           (pd.Timestamp(v) if isinstance(v, (datetime.date, datetime.datetime)) else _plain(v)))
     return out
 
 
@@ -58,8 +70,8 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, keys=None, rtol=1e
             ok = np.isclose(xv, yv, rtol=rtol, atol=atol, equal_nan=True)
             assert ok.all(), (c, a[~ok].head(), e[~ok].head())
         else:
-            xs = [None if pd.isna(v) else v for v in x.tolist()]
-            ys = [None if pd.isna(v) else v for v in y.tolist()]
+            xs = [None if _missing(v) else v for v in x.tolist()]
+            ys = [None if _missing(v) else v for v in y.tolist()]
             bad = [i for i, (p, q) in enumerate(zip(xs, ys)) if p != q]
             assert not bad, (c, [(xs[i], ys[i]) for i in bad[:5]])
 
