@@ -29,7 +29,7 @@ from crashlens.operators.spatial import assign_region
 from crashlens.plans.crashes import CLEAN_CRASHES_SQL, clean_crashes_from
 from crashlens.plans.districts import region_assign_sql, region_edges_sql
 from crashlens.plans.weather import CLEAN_WEATHER_SQL, HOURLY_COLUMNS, hourly_weather_from
-from crashlens.session import new_output_path
+from crashlens.session import materialize, new_output_path
 from crashlens.sources.tables import Tables
 
 WEATHER_MEASURES = HOURLY_COLUMNS[1:]
@@ -184,7 +184,7 @@ def _density_params(pop: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def weather_density(c: DataFrame, h: DataFrame, steps: int = 100) -> DataFrame:
     """Gaussian density of each measure and population on a fixed 100-point grid."""
-    pop = weather_populations(c, h)
+    pop = materialize(weather_populations(c, h))
     by = ["measure", "population"]
     weighted = pop.groupBy(*by, F.col("value").alias("v")).agg(F.sum("w").alias("w"))
     return st.gaussian_density(weighted, _density_params(pop, by), by, steps)
@@ -201,7 +201,7 @@ def binned_weather_density(c: DataFrame, h: DataFrame, steps: int = 100, bins: i
     per occupied bin, its weighted mean, which cancels the first-order
     binning error and bounds the work per group by the number of bins.
     """
-    pop = weather_populations(c, h)
+    pop = materialize(weather_populations(c, h))
     by = ["measure", "population"]
     params = _density_params(pop, by)
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)

@@ -20,7 +20,7 @@ from crashlens.functions.measures import (INCHES_TO_CM, KNOTS_TO_KMH, MILES_TO_K
                                           fahrenheit_to_celsius, parse_measure)
 from crashlens.operators import series
 from crashlens.operators.quality import nullity_by_time, nullity_correlation
-from crashlens.session import new_output_path
+from crashlens.session import materialize, new_output_path
 from crashlens.sources.tables import Tables
 
 MEASURES = ["tmpf", "relh", "sknt", "p01i", "vsby"]
@@ -167,10 +167,12 @@ def clean_weather_readings(readings: DataFrame, station: str = DEFAULT_STATION,
     (renumbered without them); rain over all reports; visibility over
     reports that have a temperature (renumbered).  Temperature and humidity
     are not filled.  Units are converted before the hourly means.
-    Returns (hourly table, outage intervals).
+    The station's parsed reports and the outage intervals are checkpointed:
+    both feed several branches, and cutting their lineage keeps the plans of
+    the ordered scans small.  Returns (hourly table, outage intervals).
     """
-    rows = station_reports(readings, MEASURES, station=station)
-    outages = outage_intervals(rows, slices)
+    rows = materialize(station_reports(readings, MEASURES, station=station))
+    outages = materialize(outage_intervals(rows, slices))
     o = F.broadcast(outages.select(F.col("station").alias("_o_station"), "outage_start", "outage_end"))
     flagged = rows.join(o, (F.col("station") == F.col("_o_station"))
                         & F.col("valid").between(F.col("outage_start"), F.col("outage_end")), "left")
@@ -190,8 +192,12 @@ def clean_weather_readings(readings: DataFrame, station: str = DEFAULT_STATION,
 
 
 def hourly_weather_from(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
-    """The hourly weather table computed from the input folder."""
-    return clean_weather_readings(Tables(spark, data_dir).station_readings, station)[0]
+    """The hourly weather table computed from the input folder, checkpointed.
+
+    It holds one row per observed hour, so materialising it is cheap, and
+    every report reads it in several branches.
+    """
+    return materialize(clean_weather_readings(Tables(spark, data_dir).station_readings, station)[0])
 
 
 def write_hourly_weather(spark: SparkSession, data_dir: str, out_path: str | None = None,

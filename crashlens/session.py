@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -72,3 +72,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used path under the shared folder for one written table."""
     return os.path.join(shared_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small intermediate that several branches of one plan read.
+
+    Without it each branch recomputes the intermediate, and column pruning
+    makes the branches' copies differ so Spark cannot share them.  The
+    checkpoint goes to the shared folder, so it survives executor loss and
+    cuts the lineage of everything downstream.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
