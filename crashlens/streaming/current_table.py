@@ -1,0 +1,157 @@
+"""A keyed table kept current by merging arriving record versions.
+
+Layout under ``root`` (any Hadoop-compatible shared folder):
+
+* ``data/<write-id>/bucket=<b>/``: parquet files of the rows of one key
+  bucket, written by one merge (copy-on-write; files are never changed).
+* ``_log/``: an append-only parquet log with one row per bucket rewritten by
+  a commit, plus the id of the batch that made it.
+
+A bucket is ``key div bucket_width``, so arrivals, which carry mostly new and
+recent keys, rewrite only the few buckets they touch.  The current table is,
+per bucket, the data folder of the latest commit that rewrote it.
+
+A merge writes its data first and appends its log rows last, so a job that
+dies half-way leaves only unreferenced files; a restarted job finds the
+batch missing from the log and merges it again.  Batches already in the log
+are skipped, so replaying a batch after a restart applies nothing twice.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from crashlens.operators.cleaning import latest_versions
+
+_LOG_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("batch", T.StringType()),
+    T.StructField("bucket", T.LongType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+class CurrentTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str,
+                 version: str, bucket_width: int = 1_000_000):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.version = version
+        self.bucket_width = bucket_width
+
+    # ------------------------------------------------------------ log
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log")
+        except Exception as exc:  # no log yet: the table is empty
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def applied_batches(self) -> set[str]:
+        log = self._log()
+        if log is None:
+            return set()
+        return {r["batch"] for r in log.select("batch").distinct().collect()}
+
+    def _manifest(self) -> dict[int, str]:
+        """Current data folder per bucket (bounded by the number of buckets)."""
+        log = self._log()
+        if log is None:
+            return {}
+        rows = log.where(F.col("bucket").isNotNull()).groupBy("bucket") \
+                  .agg(F.max_by("path", "seq").alias("path")).collect()
+        return {int(r["bucket"]): r["path"] for r in rows}
+
+    def _next_seq(self) -> int:
+        log = self._log()
+        if log is None:
+            return 0
+        top = log.agg(F.max("seq")).first()[0]
+        return 0 if top is None else int(top) + 1
+
+    # ----------------------------------------------------------- read
+    def _bucket_col(self):
+        return F.floor(F.col(self.key) / F.lit(self.bucket_width)).cast("bigint")
+
+    def _read_buckets(self, manifest: dict[int, str], buckets: Sequence[int] | None = None) -> DataFrame:
+        wanted = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
+        cols = [f.name for f in self.schema.fields]
+        if not wanted:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/{p}/bucket={b}" for b, p in sorted(wanted.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*cols)
+
+    def read(self) -> DataFrame:
+        """The current table: one row per key."""
+        return self._read_buckets(self._manifest())
+
+    # ---------------------------------------------------------- merge
+    def merge(self, batch: DataFrame, batch_id: str, on_change=None) -> bool:
+        """Merge one batch of record versions; a key keeps its greatest version.
+
+        ``on_change(previous, current)`` receives the rows the batch's keys
+        had before and have after the merge, once the new files are written
+        but before the commit, so side outputs keyed by ``batch_id`` are in
+        place when the batch becomes visible.  Returns False when the batch
+        was already applied.
+        """
+        if batch_id in self.applied_batches():
+            return False
+        cols = [f.name for f in self.schema.fields]
+        incoming = latest_versions(batch.select(*cols), self.key, self.version) \
+            .withColumn("bucket", self._bucket_col())
+        buckets = [int(r["bucket"]) for r in incoming.select("bucket").distinct().collect()
+                   if r["bucket"] is not None]
+        manifest = self._manifest()
+        before = self._read_buckets(manifest, buckets)
+        merged = latest_versions(before.unionByName(incoming.drop("bucket")), self.key, self.version)
+        write_id = f"data/{uuid.uuid4().hex}"
+        (merged.withColumn("bucket", self._bucket_col())
+               .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{write_id}"))
+        if on_change is not None and buckets:
+            keys = incoming.select(self.key)
+            after = self.spark.read.schema(self.schema).parquet(
+                *[f"{self.root}/{write_id}/bucket={b}" for b in buckets]).select(*cols)
+            on_change(before.join(keys, self.key, "left_semi"), after.join(keys, self.key, "left_semi"))
+        seq = self._next_seq()
+        entries = [(seq, batch_id, b, write_id) for b in buckets] or [(seq, batch_id, None, None)]
+        self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/_log")
+        return True
+
+
+class DeltaLog:
+    """Signed contributions to an additive aggregate, one folder per batch.
+
+    A batch's deltas are written with overwrite, so a replayed batch replaces
+    its own earlier attempt; only batches committed to the table's log count.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, deltas: DataFrame, batch_id: str) -> None:
+        deltas.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def total(self, table: CurrentTable, keys: Sequence[str], measures: Sequence[str],
+              schema: T.StructType) -> DataFrame:
+        """Sum of the committed batches' deltas per key; keys netting to no rows vanish."""
+        done = table.applied_batches()
+        try:
+            all_deltas = self.spark.read.schema(schema).parquet(self.root)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
+                return self.spark.createDataFrame([], schema.add("_unused", T.StringType())).drop("_unused")
+            raise
+        kept = all_deltas.where(F.col("batch").isin(*done)) if done else all_deltas.limit(0)
+        sums = kept.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+        return sums
