@@ -6,8 +6,8 @@ to one row in the partial aggregate).  Cells with at least ``min_crashes``
 are dense; dense cells that touch (eight-neighbourhood) form one cluster.
 Components are found by min-label propagation over the cell table, which
 is bounded by the map area over the cell size, not by the crash volume;
-each round is one join and one aggregation, checkpointed to keep the
-lineage short.
+each round is a neighbour exchange plus a pointer jump (a cell also takes
+the label its label's cell holds), checkpointed to keep the lineage short.
 
 Tests: for each weather measure, crashes per observed hour at the ideal
 reading against all other hours, and the 2020 rate against the earlier
@@ -56,7 +56,12 @@ def connected_cells(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
                           "label"))
         best = (labels.unionByName(offers.join(nodes.select("cx", "cy"), ["cx", "cy"], "left_semi"))
                 .groupBy("cx", "cy").agg(F.min("label").alias("label")))
-        best = materialize(best)
+        # pointer jumping: also take the label that the label's own cell holds,
+        # so labels travel along chains in logarithmically many rounds
+        hop = best.join(nodes.select("id", "cx", "cy"), ["cx", "cy"]).select(
+            F.col("id").alias("label"), F.col("label").alias("_hop"))
+        best = materialize(best.join(hop, "label", "left").select(
+            "cx", "cy", F.least("label", F.coalesce("_hop", "label")).alias("label")))
         changed = best.join(labels.withColumnRenamed("label", "old"), ["cx", "cy"]) \
                       .where(F.col("label") != F.col("old")).limit(1).count()
         labels = best
