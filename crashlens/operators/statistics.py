@@ -26,6 +26,17 @@ def to_long(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
              .unpivot(list(ids), list(measures), name, value)
 
 
+def pearson(x: Column, y: Column) -> Column:
+    """Pearson correlation over rows where both are present; NULL when undefined.
+
+    Built from ``covar_samp`` and ``stddev_samp`` with ``try_divide`` because
+    the built-in ``corr`` fails on a constant column under ANSI mode.
+    """
+    both = x.isNotNull() & y.isNotNull()
+    xx, yy = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
+    return F.try_divide(F.covar_samp(xx, yy), F.stddev_samp(xx) * F.stddev_samp(yy))
+
+
 def _pairs(cols: Sequence[str], ordered: bool, diagonal: bool) -> list[tuple[str, str]]:
     out = []
     for i, x in enumerate(cols):
@@ -46,7 +57,7 @@ def pearson_pairs(df: DataFrame, cols: Sequence[str], ordered_pairs: bool = True
     pairs = _pairs(cols, ordered_pairs, diagonal)
     aggs = []
     for i, (x, y) in enumerate(pairs):
-        aggs.append(F.corr(F.col(x).cast("double"), F.col(y).cast("double")).alias(f"_c{i}"))
+        aggs.append(pearson(F.col(x), F.col(y)).alias(f"_c{i}"))
         if with_n:
             aggs.append(F.count_if(F.col(x).isNotNull() & F.col(y).isNotNull()).alias(f"_n{i}"))
     wide = df.agg(*aggs)
@@ -85,7 +96,7 @@ def spearman_pairs(df: DataFrame, cols: Sequence[str], row_id: str) -> DataFrame
         return first + (ties - 1) / 2.0
 
     ranked = long.select("x", "y", avg_rank("xv").alias("rx"), avg_rank("yv").alias("ry"))
-    half = ranked.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), F.corr("rx", "ry").alias("value"))
+    half = ranked.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), pearson(F.col("rx"), F.col("ry")).alias("value"))
     mirrored = half.where(F.col("x") != F.col("y")).select(
         F.col("y").alias("x"), F.col("x").alias("y"), "n", "value")
     out = half.unionByName(mirrored)
