@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.geometry import polygon_edges, ring_moments, strictly_inside
 from crashlens.operators.joins import broadcast_if_small
+from crashlens.session import materialize
 
 # Broadcast the region index only while it holds at most this many edges.
 INDEX_MAX_EDGES = 2_000_000
@@ -102,7 +103,7 @@ def assign_region(points: DataFrame, regions: DataFrame, lon: str = "lon", lat:
     """
     out = out or pos
     index, grid = region_index(regions, pos, cells_per_side=cells_per_side)
-    index = index.cache()
+    index = materialize(index)
     n_edges = index.agg(F.coalesce(F.sum(F.aggregate(
         "cands", F.lit(0), lambda acc, c: acc + F.size(c["edges"]))), F.lit(0))).first()[0]
     index = broadcast_if_small(index, max_rows=INDEX_MAX_EDGES, n_rows=int(n_edges))
