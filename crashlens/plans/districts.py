@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from crashlens.functions import time as tf
 from crashlens.functions.measures import safe_ratio
 from crashlens.operators.spatial import apportion_area, assign_region, polygon_metrics
-from crashlens.plans.crashes import CLEAN_CRASHES_SQL, clean_crashes_from
+from crashlens.plans.crashes import CLEAN_CRASHES_SQL, clean_crashes_from, period_change
 from crashlens.session import new_output_path
 from crashlens.sources import geojson
 from crashlens.sources.tables import Tables
@@ -121,6 +121,23 @@ def run_district_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return district_hour_counts(clean_crashes_from(spark, data_dir), t.districts)
 
 
+def district_period_change(c: DataFrame, districts: DataFrame) -> DataFrame:
+    """Crashes per district before and after the period split, with % change.
+
+    The district counterpart of the reported-borough change: the place comes
+    from the coordinates, so misreported boroughs do not blur it.
+    """
+    assigned = assign_region(c.select("is_after", "lat", "lon"), districts, pos="district_pos")
+    out = period_change(assigned.where(F.col("district_pos").isNotNull()), "district_pos")
+    codes = F.broadcast(districts.select("district_pos", "boro_cd"))
+    return out.join(codes, "district_pos").select("district_pos", "boro_cd", "n_before", "n_after", "change_pct")
+
+
+def run_district_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return district_period_change(clean_crashes_from(spark, data_dir), t.districts)
+
+
 def locate_borough(df: DataFrame, boroughs: DataFrame, out: str = "located") -> DataFrame:
     """Adds the name of the lowest borough polygon strictly containing (lon, lat)."""
     assigned = assign_region(df, boroughs, pos="borough_pos", out="_borough_pos")
@@ -269,3 +286,12 @@ FROM c LEFT JOIN assigned_districts a ON a.pid = c.collision_id
 WHERE c.lat IS NOT NULL AND c.lon IS NOT NULL
 GROUP BY 1
 """
+
+DISTRICT_PERIOD_CHANGE_SQL = _CD + """
+SELECT a.pos AS district_pos, d.boro_cd, count(*) FILTER (WHERE NOT c.is_after) AS n_before,
+       count(*) FILTER (WHERE c.is_after) AS n_after,
+       100.0 * (count(*) FILTER (WHERE c.is_after) - count(*) FILTER (WHERE NOT c.is_after))
+         / nullif(count(*) FILTER (WHERE NOT c.is_after), 0) AS change_pct
+FROM c JOIN assigned_districts a ON a.pid = c.collision_id JOIN districts d ON d.district_pos = a.pos
+GROUP BY 1, 2
+"""

@@ -14,6 +14,7 @@ CASES = [
      ["district_pos", "hour", "is_after"]),
     ("reported_borough_agreement", ds.run_reported_borough_agreement,
      ds.REPORTED_BOROUGH_AGREEMENT_SQL, ["reported", "located"]),
+    ("district_period_change", ds.run_district_period_change, ds.DISTRICT_PERIOD_CHANGE_SQL, ["district_pos"]),
 ]
 
 
@@ -73,3 +74,19 @@ def test_ring_direction_does_not_matter(spark):
     assert row["area"] == pytest.approx(4.0)
     pts = spark.createDataFrame([(1, 1.0, 1.0)], "id long, lon double, lat double")
     assert assign_region(pts, regions).first()["district_pos"] == 0
+
+
+def test_core_tables_feed_the_reports(spark, tmp_path_factory):
+    from crashlens.plans import crashes as cr, fleet as fl
+    from crashlens.plans.warehouse import write_core_tables
+    d = data_dir("sf0.01")
+    out = str(tmp_path_factory.mktemp("core"))
+    tables = write_core_tables(spark, d, out)
+    assert tables["crashes"].count() == cr.clean_crashes_from(spark, d).count()
+    a = sorted(map(tuple, cr.weekday_profile(tables["crashes"]).collect()))
+    b = sorted(map(tuple, cr.run_weekday_profile(spark, d).collect()))
+    assert a == b
+    assert tables["fleet_cubes"].where("grain = 'g1'").agg({"n": "sum"}).first()[0] == \
+        tables["fleet_facts"].where("month IS NOT NULL AND vehicle IS NOT NULL AND weather IS NOT NULL").count()
+    assert sorted(map(tuple, fl.hourly_ties(tables["fleet_facts"]).collect())) == \
+        sorted(map(tuple, fl.run_hourly_ties(spark, d).collect()))
