@@ -57,78 +57,70 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order: str, values: Sequence[
     by = list(by)
     eligible = dict(eligible or {})
     bucket = _bucket_default(df, order) if bucket is None else bucket
-    d = df.withColumn("_b", bucket)
-    for v in values:
-        d = d.withColumn(f"_{v}_ok", F.coalesce(eligible.get(v, F.lit(True)), F.lit(False)))
+    ok = {v: f"_{v}_ok" for v in values}
+    d = df.select("*", bucket.alias("_b"),
+                  *[F.coalesce(eligible.get(v, F.lit(True)), F.lit(False)).alias(ok[v]) for v in values])
     wb = Window.partitionBy(*by, "_b").orderBy(order)
     run = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rev = Window.partitionBy(*by, "_b").orderBy(F.col(order).desc()) \
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = {"_r": F.row_number().over(wb) - 1}
-    for v in values:
-        cols[f"_{v}_lc"] = F.count_if(F.col(f"_{v}_ok")).over(run) - 1
-    d = d.withColumns(cols)
+    d = d.select("*", (F.row_number().over(wb) - 1).alias("_r"),
+                 *[(F.count_if(F.col(ok[v])).over(run) - 1).alias(f"_{v}_lc") for v in values])
+
+    def present(v: str) -> Column:
+        return F.col(ok[v]) & F.col(v).isNotNull()
 
     def here(v: str) -> Column:
-        return F.when(F.col(f"_{v}_ok") & F.col(v).isNotNull(),
-                      F.struct(F.col(f"_{v}_lc").alias("r"), F.col(v).alias("val"), F.col(order).alias("ord")))
+        return F.when(present(v), F.struct(F.col(f"_{v}_lc").alias("r"), F.col(v).alias("val"),
+                                           F.col(order).alias("ord")))
 
-    cols = {}
+    local_cols = []
     for v in values:
-        present = F.col(f"_{v}_ok") & F.col(v).isNotNull()
-        cols[f"_{v}_lp"] = F.last(here(v), ignorenulls=True).over(run)
-        cols[f"_{v}_np"] = F.last(here(v), ignorenulls=True).over(rev)
-        cols[f"_{v}_cp"] = F.count_if(present).over(run)
-        cols[f"_{v}_lm"] = F.lag(F.col(v).isNull()).over(wb)
-    d = d.withColumns(cols)
+        local_cols += [F.last(here(v), ignorenulls=True).over(run).alias(f"_{v}_lp"),
+                       F.last(here(v), ignorenulls=True).over(rev).alias(f"_{v}_np"),
+                       F.count_if(present(v)).over(run).alias(f"_{v}_cp"),
+                       F.lag(F.col(v).isNull()).over(wb).alias(f"_{v}_lm")]
+    d = d.select("*", *local_cols)
 
+    # one summary row per bucket, scanned per series for offsets and carried-in readings
     aggs = [F.count(F.lit(1)).alias("_n")]
     for v in values:
         aggs += [F.min(here(v)).alias(f"_{v}_first"), F.max(here(v)).alias(f"_{v}_last"),
-                 F.count_if(F.col(f"_{v}_ok")).alias(f"_{v}_ecnt"),
-                 F.count_if(F.col(f"_{v}_ok") & F.col(v).isNotNull()).alias(f"_{v}_cnt"),
+                 F.count_if(F.col(ok[v])).alias(f"_{v}_ecnt"), F.count_if(present(v)).alias(f"_{v}_cnt"),
                  F.max(F.struct(F.col("_r"), F.col(v).isNull().alias("m")))["m"].alias(f"_{v}_endm")]
     s = d.groupBy(*by, "_b").agg(*aggs)
     ws = Window.partitionBy(*by).orderBy("_b")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    cols = {"_off": F.coalesce(F.sum("_n").over(before), F.lit(0))}
-    for v in values:
-        cols[f"_{v}_eoff"] = F.coalesce(F.sum(f"_{v}_ecnt").over(before), F.lit(0))
-    s = s.withColumns(cols)
+    s = s.select("*", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+                 *[F.coalesce(F.sum(f"_{v}_ecnt").over(before), F.lit(0)).alias(f"_{v}_eoff") for v in values])
 
     def glob(v: str, st: str) -> Column:
         return F.when(F.col(st).isNotNull(),
                       F.struct((F.col(f"_{v}_eoff") + F.col(st)["r"]).alias("pos"),
                                F.col(st)["val"].alias("val"), F.col(st)["ord"].alias("ord")))
 
-    cols = {}
-    for v in values:
-        cols[f"_{v}_gfirst"] = glob(v, f"_{v}_first")
-        cols[f"_{v}_glast"] = glob(v, f"_{v}_last")
-    s = s.withColumns(cols)
-    cols = {}
+    carried = []
     for v in values:
-        cols[f"_{v}_cin_prev"] = F.last(f"_{v}_glast", ignorenulls=True).over(before)
-        cols[f"_{v}_cin_next"] = F.last(f"_{v}_gfirst", ignorenulls=True).over(after)
-        cols[f"_{v}_cin_seen"] = F.coalesce(F.sum(f"_{v}_cnt").over(before), F.lit(0))
-        cols[f"_{v}_cin_m"] = F.lag(f"_{v}_endm").over(ws)
-    s = s.withColumns(cols)
-    carried = ("eoff", "cin_prev", "cin_next", "cin_seen", "cin_m")
-    keep = [*by, "_b", "_off"] + [f"_{v}_{k}" for v in values for k in carried]
-    out = d.join(s.select(*keep), [*by, "_b"])
-
-    res = {POS: F.col("_off") + F.col("_r")}
+        carried += [F.col(f"_{v}_eoff"),
+                    F.last(glob(v, f"_{v}_last"), ignorenulls=True).over(before).alias(f"_{v}_cin_prev"),
+                    F.last(glob(v, f"_{v}_first"), ignorenulls=True).over(after).alias(f"_{v}_cin_next"),
+                    F.coalesce(F.sum(f"_{v}_cnt").over(before), F.lit(0)).alias(f"_{v}_cin_seen"),
+                    F.lag(f"_{v}_endm").over(ws).alias(f"_{v}_cin_m")]
+    s = s.select(*by, "_b", "_off", *carried)
+    out = d.join(s, [*by, "_b"])
+
+    internal = {"_b", "_r", "_off"} | {f"_{v}_{k}" for v in values for k in
+                                         ("ok", "lc", "lp", "np", "cp", "lm", "eoff", "cin_prev", "cin_next",
+                                          "cin_seen", "cin_m")}
+    res = [(F.col("_off") + F.col("_r")).alias(POS)]
     for v in values:
-        res[f"_{v}_pos"] = F.col(f"_{v}_eoff") + F.col(f"_{v}_lc")
-        res[f"_{v}_prev"] = F.coalesce(glob(v, f"_{v}_lp"), F.col(f"_{v}_cin_prev"))
-        res[f"_{v}_next"] = F.coalesce(glob(v, f"_{v}_np"), F.col(f"_{v}_cin_next"))
-        res[f"_{v}_seen"] = F.col(f"_{v}_cin_seen") + F.col(f"_{v}_cp")
-        res[f"_{v}_prev_missing"] = F.coalesce(F.col(f"_{v}_lm"), F.col(f"_{v}_cin_m"))
-    out = out.withColumns(res)
-    drop = ["_b", "_r", "_off"] + [f"_{v}_{k}" for v in values
-                                   for k in ("ok", "lc", "lp", "np", "cp", "lm") + carried]
-    return out.drop(*drop)
+        res += [(F.col(f"_{v}_eoff") + F.col(f"_{v}_lc")).alias(f"_{v}_pos"),
+                F.coalesce(glob(v, f"_{v}_lp"), F.col(f"_{v}_cin_prev")).alias(f"_{v}_prev"),
+                F.coalesce(glob(v, f"_{v}_np"), F.col(f"_{v}_cin_next")).alias(f"_{v}_next"),
+                (F.col(f"_{v}_cin_seen") + F.col(f"_{v}_cp")).alias(f"_{v}_seen"),
+                F.coalesce(F.col(f"_{v}_lm"), F.col(f"_{v}_cin_m")).alias(f"_{v}_prev_missing")]
+    return out.select(*[c for c in df.columns if c not in internal], *res)
 
 
 def interpolated(v: str) -> Column:
