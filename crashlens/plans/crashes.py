@@ -335,7 +335,7 @@ def run_location_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_consistency(Tables(spark, data_dir).crash_reports)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ cross-check SQL (DuckDB)
 
 CLEAN_CRASHES_SQL = """
 SELECT collision_id, ts, dayname(ts) AS weekday, year(ts) = 2020 AS is_after, borough, lat, lon,

@@ -178,7 +178,7 @@ def run_approx_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_points(clean_crashes_from(spark, data_dir), t.districts)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ cross-check SQL (DuckDB)
 
 def region_edges_sql(table: str, pos: str) -> str:
     return f"""

@@ -407,7 +407,7 @@ def run_daily_condition_severity(spark: SparkSession, data_dir: str) -> DataFram
     return daily_condition_severity(clean_crashes_from(spark, data_dir), t.day_conditions)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ cross-check SQL (DuckDB)
 
 _CH = f"WITH c AS ({CLEAN_CRASHES_SQL}),\nh AS ({CLEAN_WEATHER_SQL}),\n" \
       "hl AS (UNPIVOT h ON temp_c, humidity, wind_kmh, rain_cm, visibility_km INTO NAME measure VALUE value)\n"

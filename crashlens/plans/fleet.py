@@ -333,7 +333,7 @@ def run_factor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_risk(fleet_facts_from(spark, data_dir))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ cross-check SQL (DuckDB)
 
 FLEET_FACTS_SQL = f"WITH c AS ({CLEAN_CRASHES_SQL}),\n" + region_edges_sql("borough_shapes", "borough_pos") + ",\n" \
     + region_assign_sql("borough_shapes", "borough_pos", "c", "collision_id") + """

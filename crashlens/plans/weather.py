@@ -215,7 +215,7 @@ def run_clean_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_hourly_weather(spark, data_dir)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ cross-check SQL (DuckDB)
 
 def _num(m: str) -> str:
     return f"TRY_CAST(CASE WHEN {m} NOT IN ('M', 'T') THEN {m} END AS DOUBLE) AS {m}"

@@ -232,7 +232,7 @@ def run_stream_station_hourly_means(spark: SparkSession, data_dir: str) -> DataF
                                        new_output_path(spark, "station_means_stream"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------ cross-check SQL (DuckDB)
 
 LATEST_VERSIONS_SQL = """
 SELECT * FROM crash_reports
