@@ -8,8 +8,9 @@ can cross or touch.  Cells whose list comes out empty cannot contain the
 polygon and are dropped.  Points then find their cell with an equi-join and
 run the even-odd test on a handful of edges.
 
-The index depends only on the polygons.  It is broadcast after its size is
-counted, so the point rows are never shuffled: a location holding a third
+The index depends only on the polygons.  It is broadcast when an upper
+bound on its size, computed from the polygons, is small, so the point rows
+are never shuffled: a location holding a third
 of all rows costs no more than any other.  Beyond the bound the join falls
 back to a shuffle on the cell key, where AQE splits skewed cells.
 """
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.geometry import polygon_edges, ring_moments, strictly_inside
 from crashlens.operators.joins import broadcast_if_small
-from crashlens.session import materialize
 
 # Broadcast the region index only while it holds at most this many edges.
 INDEX_MAX_EDGES = 2_000_000
@@ -94,6 +94,21 @@ def region_index(regions: DataFrame, pos: str, grid: Grid | None = None,
     return index, grid
 
 
+def index_size_bound(regions: DataFrame, pos: str, grid: Grid) -> int:
+    """Upper bound on the edges the grid index holds, from the polygons alone.
+
+    A part enters at most the cells of its bounding box, each with at most
+    all of its edges; one small aggregation over the polygons, so the index
+    itself is built only once, inside the broadcast.
+    """
+    parts = region_parts(regions, pos)
+    cx0, cy0 = grid.cell(F.col("min_x"), F.col("min_y"))
+    cx1, cy1 = grid.cell(F.col("max_x"), F.col("max_y"))
+    cells = (cx1 - cx0 + 1) * (cy1 - cy0 + 1)
+    total = parts.agg(F.coalesce(F.sum(cells * F.size("edges")), F.lit(0))).first()[0]
+    return int(total)
+
+
 def assign_region(points: DataFrame, regions: DataFrame, lon: str = "lon", lat: str = "lat",
                   pos: str = "district_pos", out: str | None = None,
                   cells_per_side: int = 64) -> DataFrame:
@@ -102,11 +117,9 @@ def assign_region(points: DataFrame, regions: DataFrame, lon: str = "lon", lat:
     it or a coordinate is missing.  Row count and order of ``points`` are kept.
     """
     out = out or pos
-    index, grid = region_index(regions, pos, cells_per_side=cells_per_side)
-    index = materialize(index)
-    n_edges = index.agg(F.coalesce(F.sum(F.aggregate(
-        "cands", F.lit(0), lambda acc, c: acc + F.size(c["edges"]))), F.lit(0))).first()[0]
-    index = broadcast_if_small(index, max_rows=INDEX_MAX_EDGES, n_rows=int(n_edges))
+    grid = choose_grid(region_parts(regions, pos), cells_per_side)
+    index, _ = region_index(regions, pos, grid=grid)
+    index = broadcast_if_small(index, max_rows=INDEX_MAX_EDGES, n_rows=index_size_bound(regions, pos, grid))
     cx, cy = grid.cell(F.col(lon), F.col(lat))
     keyed = points.withColumn("_cx", cx).withColumn("_cy", cy)
     joined = keyed.join(index.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy"),
