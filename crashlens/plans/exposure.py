@@ -26,7 +26,7 @@ from crashlens.operators import statistics as st
 from crashlens.operators.cleaning import map_values
 from crashlens.operators.joins import broadcast_if_small
 from crashlens.operators.spatial import assign_region
-from crashlens.plans.crashes import CLEAN_CRASHES_SQL, clean_crashes_from
+from crashlens.plans.crashes import CLEAN_CRASHES_SQL, clean_crashes_from, write_clean_crashes
 from crashlens.plans.districts import region_assign_sql, region_edges_sql
 from crashlens.plans.weather import CLEAN_WEATHER_SQL, HOURLY_COLUMNS, hourly_weather_from
 from crashlens.session import materialize, new_output_path
@@ -79,11 +79,17 @@ def enrich_crashes(c: DataFrame, h: DataFrame, districts: DataFrame) -> DataFram
 
 
 def write_enriched(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build the enriched crash table, write it, and return the written table."""
+    """Build the enriched crash table, write it, and return the written table.
+
+    The cleaned crashes are written first: enrichment reads them twice (crash
+    rows and the set of crash hours), and reading a written table twice is
+    far cheaper than deduplicating the raw records twice.
+    """
     t = Tables(spark, data_dir)
-    out = enrich_crashes(clean_crashes_from(spark, data_dir), hourly_weather_from(spark, data_dir),
-                         t.districts)
     out_path = out_path or new_output_path(spark, "enriched_crashes")
+    crashes = write_clean_crashes(spark, data_dir, f"{out_path}/_crashes")
+    out = enrich_crashes(crashes, hourly_weather_from(spark, data_dir), t.districts)
+    out_path = f"{out_path}/enriched"
     out.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

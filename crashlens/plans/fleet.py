@@ -230,14 +230,17 @@ def run_borough_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_totals(facts: DataFrame, months=(), vehicles=(), weathers=(), boroughs=(),
                     weekdays=("Mon",)) -> DataFrame:
     """Filtered crashes per day of the month-selected calendar, with peak days of
-    the highlighted weekdays."""
-    dom = _filter(facts, month=list(months)).select("day").distinct()
-    rows = _filter(facts, month=list(months), vehicle=list(vehicles), weather=list(weathers),
-                   borough=list(boroughs))
-    counts = rows.groupBy("day").agg(F.sum("weight").alias("n"))
-    out = dom.join(counts, "day", "left").select(
-        "day", tf.weekday_short(F.col("day")).alias("weekday"), tf.iso_week(F.col("day")).alias("iso_week"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    the highlighted weekdays.
+
+    One pass: days come from rows passing the month list, and each day's
+    count sums only the rows that also pass the other lists.
+    """
+    rest = (selection(F.col("vehicle"), list(vehicles)) & selection(F.col("weather"), list(weathers))
+            & selection(F.col("borough"), list(boroughs)))
+    per_day = _filter(facts, month=list(months)).groupBy("day").agg(
+        F.coalesce(F.sum(F.when(rest, F.col("weight"))), F.lit(0)).cast("bigint").alias("n"))
+    out = per_day.select("day", tf.weekday_short(F.col("day")).alias("weekday"),
+                         tf.iso_week(F.col("day")).alias("iso_week"), "n")
     out = out.withColumn("selected", _selected("weekday", list(weekdays)))
     top = F.broadcast(out.where("selected").agg(F.max("n").alias("_max")))
     return out.crossJoin(top).select(
@@ -251,14 +254,21 @@ def run_calendar_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_series(facts: DataFrame, months=(), vehicles=(), weathers=(), weekdays=("Mon",),
                   boroughs=()) -> DataFrame:
-    """Filtered counts per borough for all 24 hours, missing hours as zero."""
+    """Filtered counts per borough for all 24 hours, missing hours as zero.
+
+    One pass: counts per (borough, hour) are gathered into one small map per
+    borough (at most 24 entries) and densified with ``transform``.
+    """
     rows = _filter(facts, month=list(months), vehicle=list(vehicles), weather=list(weathers),
                    weekday=list(weekdays)).where(F.col("borough").isNotNull())
     counts = rows.groupBy("borough", "hour").agg(F.sum("weight").alias("n"))
-    dom = rows.select("borough").distinct().select("borough", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    out = dom.join(counts, ["borough", "hour"], "left")
-    return out.select("borough", F.col("hour").cast("int").alias("hour"),
-                      F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+    per_borough = counts.groupBy("borough").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", "n"))).alias("_by_hour"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(23)),
+                        lambda h: F.struct(h.alias("hour"),
+                                           F.coalesce(F.element_at("_by_hour", h), F.lit(0)).alias("n")))
+    out = per_borough.select("borough", F.explode(dense).alias("e"))
+    return out.select("borough", F.col("e.hour").cast("int").alias("hour"), F.col("e.n").cast("bigint").alias("n"),
                       _selected("borough", list(boroughs)).alias("selected"))
 
 
