@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crashlens.functions import time as tf
 from crashlens.functions.measures import safe_ratio
 from crashlens.operators.spatial import apportion_area, assign_region, polygon_metrics
 from crashlens.plans.crashes import CLEAN_CRASHES_SQL, clean_crashes_from, period_change

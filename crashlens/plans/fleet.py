@@ -14,8 +14,6 @@ aggregation (one Expand, one shuffle) for consumers that re-slice them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from crashlens.operators.spatial import assign_region, polygon_metrics
 from crashlens.plans import districts as ds

@@ -1,8 +1,6 @@
 import math
 
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from crashlens.plans import hotspots as hs
 from crashlens.plans.crashes import clean_crashes_from

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from crashlens.plans import crashes as cr
 from crashlens.plans import roundtrip as rt

@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from crashlens.plans import fleet as fl
 from crashlens.plans import weather as wx
