@@ -431,3 +431,20 @@ BUILD_FLEET_CUBES_SQL = _F + "\nUNION ALL\n".join(
      else "NULL::BIGINT AS injured, NULL::BIGINT AS killed") +
     f" FROM f WHERE {' AND '.join(c + ' IS NOT NULL' for c in cols)} GROUP BY {', '.join(cols)}"
     for g, cols in GRAINS.items())
+
+PAD_FLEET_FACTS_SQL = _F + """
+, grid AS (SELECT d.day, b.borough, v.vehicle, w.weather, h.hour::INT AS hour,
+                  CAST(d.day AS TIMESTAMP) + to_hours(h.hour) AS ts
+           FROM (SELECT DISTINCT day FROM f) d,
+                (SELECT DISTINCT borough FROM f WHERE borough IS NOT NULL) b,
+                (SELECT DISTINCT vehicle FROM f WHERE vehicle IS NOT NULL) v,
+                (SELECT DISTINCT weather FROM f WHERE weather IS NOT NULL) w,
+                range(0, 24) h(hour))
+SELECT * FROM f
+UNION ALL
+SELECT NULL::BIGINT AS collision_id, ts, day, weekofyear(ts)::INT AS iso_week, strftime(ts, '%a') AS weekday, hour,
+       monthname(ts) AS month, vehicle, weather, borough, NULL::BIGINT AS injured, NULL::BIGINT AS killed,
+       NULL AS factor_raw, NULL AS factor, lpad(hour::VARCHAR, 2, '0') || ':00H' AS hour_label,
+       borough || ', ' || lpad(hour::VARCHAR, 2, '0') || ':00H' AS place_hour, 0::BIGINT AS weight
+FROM grid
+"""

@@ -17,6 +17,8 @@ CASES = [
     ("leaders_at_hour", fl.run_leaders_at_hour, fl.LEADERS_AT_HOUR_SQL, ["borough"]),
     ("hourly_ties", fl.run_hourly_ties, fl.HOURLY_TIES_SQL, ["hour", "n"]),
     ("factor_risk", fl.run_factor_risk, fl.FACTOR_RISK_SQL, ["factor_raw", "borough"]),
+    ("pad_fleet_facts", fl.run_pad_fleet_facts, fl.PAD_FLEET_FACTS_SQL,
+     ["weight", "collision_id", "ts", "borough", "vehicle", "weather"]),
 ]
 
 
