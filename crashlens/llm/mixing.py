@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.operators.joins import broadcast_if_small
 from crashlens.session import materialize
 
 MAX_REPEATS = 3
@@ -112,7 +113,7 @@ def _round_source(cells: pd.DataFrame, cap: int) -> pd.DataFrame:
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], cap: int = MAX_REPEATS, doc_id: str = "doc_id",
                 source: str = "source", size: str = "size", seed: int = 29) -> DataFrame:
-    """``docs`` with ``source_size``, ``target`` and the ``copies`` of each row the mix takes.
+    """``docs`` with ``source_size``, ``target`` and the ``copies`` of each row the mix takes (replacing such columns).
 
     ``size`` names a column of word counts.  A source's sizes are rounded in
     one task; there are as many as distinct document lengths, however many
@@ -131,21 +132,26 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], cap: int = MAX_REPEAT
     rounded = rated.groupBy("source").applyInPandas(
         lambda cell: _round_source(cell, cap), "source string, size bigint, n bigint, copies bigint")
     plan = materialize(rounded.alias("r").join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
-                       .select(F.col("t.source").alias("_source"), F.col("size").alias("_size"), "n", "copies"))
+                       .select(F.col("t.source").alias("plan_source"), F.col("size").alias("plan_size"), "n", "copies"))
 
     # Documents of equal size in a source share its copies; who gets one more is drawn by
     # hash, within groups of bounded size.
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.greatest(F.lit(1), F.ceil(F.col("n") / ROWS_PER_DRAW)))
-    same = Window.partitionBy("_source", "_size", "_draw")
-    planned = (docs.join(plan, F.col(source).eqNullSafe(F.col("_source")) & (F.col(size) == F.col("_size")), "left")
-               .withColumn("_draw", F.coalesce(draw, F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(1000))))
-               .withColumn("_place", F.row_number().over(same.orderBy(F.xxhash64(F.col(doc_id), F.lit(seed)), doc_id)))
-               .withColumn("_extra", F.round((F.col("copies") % F.col("n")) / F.col("n") * F.count(F.lit(1)).over(same))))
-    copies = F.floor(F.col("copies") / F.col("n")) + (F.col("_place") <= F.col("_extra")).cast("int")
-    settled = planned.withColumn("_copies", F.coalesce(copies, F.lit(1)).cast("int"))
-    wide = targets.select(F.col("source").alias("_of"), "source_size", "target")
-    return (settled.join(wide, F.col(source).eqNullSafe(F.col("_of")))
-            .select(*[settled[c] for c in docs.columns], "source_size", "target", F.col("_copies").alias("copies")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.col(source).alias("source"),
+                       F.col(size).alias("size"))
+    groups = F.greatest(F.lit(1), F.ceil(F.coalesce("n", F.lit(1000 * ROWS_PER_DRAW)) / ROWS_PER_DRAW))
+    same = Window.partitionBy("source", "size", "draw")
+    order = [F.xxhash64("id", F.lit(seed)), F.col("id")]
+    extra = F.round((F.col("copies") % F.col("n")) / F.col("n") * F.count(F.lit(1)).over(same))
+    copies = F.floor(F.col("copies") / F.col("n")) + (F.col("place") <= F.col("extra")).cast("int")
+    settled = (rows.join(broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("plan_source"))
+                         & (F.col("size") == F.col("plan_size")), "left")
+               .withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "id"), groups))
+               .withColumn("place", F.row_number().over(same.orderBy(*order))).withColumn("extra", extra)
+               .select("row", "source", F.coalesce(copies, F.lit(1)).cast("int").alias("copies")))
+    wide = broadcast_if_small(targets.select(F.col("source").alias("of"), "source_size", "target"))
+    added = ["source_size", "target", "copies"]
+    return (settled.join(wide, F.col("source").eqNullSafe(F.col("of")))
+            .select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in added], *added))
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
