@@ -21,6 +21,7 @@ join their group but never name it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,7 @@ from crashlens.session import materialize
 
 SIMILARITY = 85  # least Jaccard similarity of a link, in percent
 N_WORDS = 4
-SPARE_FRAGMENTS = 4  # equal fragments beyond the first, since empty ones say nothing
+SPARE_FRAGMENTS = 8  # equal fragments beyond the first, since those with under two n-grams say little
 SMALL_SET = 24  # below this, single n-grams take the place of fragments
 BLOCK = 1024  # sets of a family that one side of a task holds
 WORDS_IN_MEMORY = 300_000
@@ -92,7 +93,7 @@ def fragment_names(grams: np.ndarray, similarity: int = SIMILARITY) -> np.ndarra
             cuts = (np.arange(count + 1, dtype=np.float64) * (2.0 ** 64 / count))
             ends = np.searchsorted(grams, np.minimum(cuts, 2.0 ** 64 - 2049).astype(np.uint64))
             ends[-1] = size
-            filled = np.diff(ends) > 0
+            filled = np.diff(ends) > 1
             if count - filled.sum() > SPARE_FRAGMENTS:
                 filled[:] = True
             found = _mix(sums[ends[1:]] - sums[ends[:-1]] + np.arange(count, dtype=np.uint64))[filled]
@@ -126,10 +127,15 @@ def _shared_fragments(batches: Iterator[pd.DataFrame], n: int, similarity: int)
 def count_overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Overlap of every pair, summed over fragments of the n-gram order."""
     sides = []
-    grams = np.unique(np.concatenate([*left, *right]))
+    # Only n-grams that both sides hold, and more than one set if they are the same, can add to an overlap.
+    held, times = np.unique(np.concatenate(left), return_counts=True)
+    grams = held[times > 1] if left is right else np.intersect1d(held, np.concatenate(right))
     for sets in (left, right):
-        row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        column = np.searchsorted(grams, np.concatenate(sets))
+        row, every = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+        column = np.searchsorted(grams, every)
+        shared = column < len(grams)
+        shared[shared] = grams[column[shared]] == every[shared]
+        row, column = row[shared], column[shared]
         order = np.argsort(column, kind="stable")
         sides.append((row[order], column[order]))
     total = np.zeros((len(left), len(right)), np.float32)
@@ -164,9 +170,12 @@ def _links(sets: pd.DataFrame, similarity: int) -> pd.DataFrame:
         if family["i"].iloc[0] != family["j"].iloc[0] and len(blocks) < 2:
             continue
         names = [b["set"].to_numpy() for b in (blocks[0], blocks[-1])]
-        grams = [[np.frombuffer(g, np.uint64) for g in b["grams"]] for b in (blocks[0], blocks[-1])]
+        first = [np.frombuffer(g, np.uint64) for g in blocks[0]["grams"]]
+        grams = [first, first if len(blocks) == 1 else [np.frombuffer(g, np.uint64) for g in blocks[-1]["grams"]]]
         sizes = [np.array([len(g) for g in side], np.float64) for side in grams]
         overlap = count_overlaps(*grams).astype(np.float64)
+        if len(blocks) == 1:
+            np.fill_diagonal(overlap, 0)  # the diagonal counts shared n-grams only, and says nothing
         linked = 100 * overlap >= similarity * (sizes[0][:, None] + sizes[1][None, :] - overlap)
         left, right = _forest(linked)
         reached = right < len(left)
@@ -190,7 +199,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
                              "name": np.array([set_name(s) for s in sets], np.uint64).view(np.int64)})
 
     named = materialize(texts.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
-    sets = named.filter("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    sets = named.filter("n_shingles > 0").groupBy("name").agg(
+        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.max("n_shingles").alias("size"))
 
     shared = texts.select("text").mapInPandas(lambda b: _shared_fragments(b, n, similarity),
                                               "name bigint, set bigint, other bigint")
@@ -198,10 +208,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     pairs = shared.select("set", F.when(F.col("set") != F.col("other"), F.col("other")).otherwise(previous).alias("other"))
     families = connected_components(pairs.filter("set != other").select(F.col("set").alias("u"), F.col("other").alias("v")))
 
-    sizes = families.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    members = materialize(families.join(sizes, "root").join(sets, families["node"] == sets["name"])
-                          .select(F.col("first").alias("doc_id"), F.col("node").alias("set"),
-                                  F.col("root").alias("family"), "blocks"))
+    # Length filter: linked sets are of the same size class or of neighbouring ones, so a family
+    # is compared two classes at a time.
+    level = F.floor(F.ln("size") / -math.log(similarity / 100))
+    classed = (families.join(sets, families["node"] == sets["name"])
+               .select(F.col("first").alias("doc_id"), F.col("node").alias("set"), "root",
+                       F.explode(F.array(level, level - 1)).alias("level"))
+               .withColumn("family", F.xxhash64("root", "level")).select("doc_id", "set", "family"))
+    sizes = classed.groupBy("family").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
+        "family", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    members = materialize(classed.join(sizes, "family"))
     bins = max(1, members.count() // BLOCK)
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
