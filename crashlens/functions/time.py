@@ -42,7 +42,8 @@ def parse_iso_date(text: Column) -> Column:
 
 
 def floor_hour(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
+    """The wall-clock hour as ``timestamp_ntz`` (``date_trunc`` would go through the session zone)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def weekday_name(ts: Column) -> Column:

@@ -109,7 +109,7 @@ def describe_long(long: DataFrame, by: Sequence[str], value: str = "value") -> D
     Quartile p interpolates linearly at 0-based position p*(n-1).
     """
     v = F.col(value)
-    out = long.where(v.isNotNull()).groupBy(*by).agg(
+    out = long.groupBy(*by).agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"),
         F.min(v).alias("min"), F.percentile(v, list(QUARTILES)).alias("_q"), F.max(v).alias("max"))
     return out.select(*by, "n", "mean", "sd", "min",
@@ -128,7 +128,7 @@ def quartiles_long(long: DataFrame, by: Sequence[str], value: str = "value",
     v = F.col(value)
     q = (F.percentile(v, list(QUARTILES)) if accuracy is None
          else F.percentile_approx(v, list(QUARTILES), accuracy))
-    out = long.where(v.isNotNull()).groupBy(*by).agg(F.count(v).alias("n"), q.alias("_q"))
+    out = long.groupBy(*by).agg(F.count(v).alias("n"), q.alias("_q"))
     return out.select(*by, "n", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"),
                       F.get("_q", 2).alias("q3"))
 

@@ -237,14 +237,15 @@ def run_unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_coverage(c: DataFrame, expected_years: Sequence[int] = (2019,)) -> DataFrame:
     """First and last crash hour overall (year NULL) and per year.
 
-    Years in ``expected_years`` get a row even without crashes (n = 0).
+    The overall row and the years in ``expected_years`` are there even without crashes (n = 0).
     """
     spark = c.sparkSession
     per = (c.rollup(F.year("ts").alias("year"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts")))
-    expected = spark.createDataFrame([(y,) for y in expected_years], "year int")
-    missing = (expected.join(per.where(F.col("year").isNotNull()), "year", "left_anti")
+    expected = spark.createDataFrame([(None,), *((y,) for y in expected_years)], "year int")
+    found = per.select(F.col("year").alias("_found"))
+    missing = (expected.join(found, F.col("year").eqNullSafe(F.col("_found")), "left_anti")
                .select("year", F.lit(0).cast("bigint").alias("n"),
                        F.lit(None).cast("timestamp_ntz").alias("first_ts"),
                        F.lit(None).cast("timestamp_ntz").alias("last_ts")))

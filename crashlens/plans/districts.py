@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.functions.measures import safe_ratio
+from crashlens.operators.joins import broadcast_if_small
 from crashlens.operators.spatial import apportion_area, assign_region, polygon_metrics
 from crashlens.plans.crashes import CLEAN_CRASHES_SQL, clean_crashes_from, period_change
 from crashlens.session import new_output_path
@@ -27,7 +28,7 @@ def assign_district(c: DataFrame, districts: DataFrame) -> DataFrame:
     """Every crash with the lowest district strictly containing it, and its code."""
     assigned = assign_region(c.select("collision_id", "lat", "lon"), districts,
                              pos="district_pos")
-    codes = F.broadcast(districts.select("district_pos", "boro_cd"))
+    codes = broadcast_if_small(districts.select("district_pos", "boro_cd"))
     return assigned.join(codes, "district_pos", "left").select("collision_id", "district_pos", "boro_cd")
 
 
@@ -78,7 +79,7 @@ def write_district_stats(spark: SparkSession, data_dir: str, out_path: str | Non
     """Compute district metrics, write them as GeoJSON lines and return the written rows."""
     t = Tables(spark, data_dir)
     stats = district_stats(clean_crashes_from(spark, data_dir), t.districts)
-    with_geometry = stats.join(F.broadcast(t.districts.select("district_pos", "geometry")), "district_pos")
+    with_geometry = stats.join(broadcast_if_small(t.districts.select("district_pos", "geometry")), "district_pos")
     out_path = out_path or new_output_path(spark, "district_stats")
     props = [f.name for f in STATS_PROPERTIES.fields]
     geojson.write_feature_lines(with_geometry, out_path, "district_pos", props)
@@ -128,7 +129,7 @@ def district_period_change(c: DataFrame, districts: DataFrame) -> DataFrame:
     """
     assigned = assign_region(c.select("is_after", "lat", "lon"), districts, pos="district_pos")
     out = period_change(assigned.where(F.col("district_pos").isNotNull()), "district_pos")
-    codes = F.broadcast(districts.select("district_pos", "boro_cd"))
+    codes = broadcast_if_small(districts.select("district_pos", "boro_cd"))
     return out.join(codes, "district_pos").select("district_pos", "boro_cd", "n_before", "n_after", "change_pct")
 
 
@@ -140,7 +141,7 @@ def run_district_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def locate_borough(df: DataFrame, boroughs: DataFrame, out: str = "located") -> DataFrame:
     """Adds the name of the lowest borough polygon strictly containing (lon, lat)."""
     assigned = assign_region(df, boroughs, pos="borough_pos", out="_borough_pos")
-    names = F.broadcast(boroughs.select(F.col("borough_pos").alias("_borough_pos"),
+    names = broadcast_if_small(boroughs.select(F.col("borough_pos").alias("_borough_pos"),
                                         F.col("boro_name").alias(out)))
     return assigned.join(names, "_borough_pos", "left").drop("_borough_pos")
 

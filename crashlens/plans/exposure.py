@@ -16,6 +16,7 @@ meet it in two ways, neither of which shuffles crash rows:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,9 +140,17 @@ def weather_populations(c: DataFrame, h: DataFrame, measures: Sequence[str] = WE
     return hours.unionByName(at_crash)
 
 
+def every_group(result: DataFrame, **groups: Sequence[str]) -> DataFrame:
+    """``result`` with a row for every combination of ``groups``; absent ones have n = 0 and NULLs."""
+    keys = list(groups)
+    wanted = result.sparkSession.createDataFrame(list(product(*groups.values())), ", ".join(f"{k} string" for k in keys))
+    return (wanted.join(result, keys, "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
+            .select(result.columns))
+
+
 def describe_weather(h: DataFrame) -> DataFrame:
     """Count, mean, sample sd, min, exact quartiles and max of each hourly measure."""
-    return st.describe_long(st.to_long(h, ["ts"], WEATHER_MEASURES), ["measure"])
+    return every_group(st.describe_long(st.to_long(h, ["ts"], WEATHER_MEASURES), ["measure"]), measure=WEATHER_MEASURES)
 
 
 def run_describe_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +167,8 @@ def weighted_quartiles(pop: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def weather_quartiles(c: DataFrame, h: DataFrame) -> DataFrame:
     """Quartiles of each measure over all hours and at crash times."""
-    return weighted_quartiles(weather_populations(c, h), ["measure", "population"])
+    return every_group(weighted_quartiles(weather_populations(c, h), ["measure", "population"]),
+                       measure=WEATHER_MEASURES, population=["hours", "crashes"])
 
 
 def run_weather_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +177,8 @@ def run_weather_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weather_quantiles(h: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Rank-bounded approximate quartiles of each hourly measure (exact n)."""
-    return st.quartiles_long(st.to_long(h, ["ts"], WEATHER_MEASURES), ["measure"], accuracy=accuracy)
+    return every_group(st.quartiles_long(st.to_long(h, ["ts"], WEATHER_MEASURES), ["measure"], accuracy=accuracy),
+                       measure=WEATHER_MEASURES)
 
 
 def run_approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,6 +306,63 @@ def run_weather_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_rate_outliers(clean_crashes_from(spark, data_dir), hourly_weather_from(spark, data_dir))
 
 
+def baseline_rate_bins(c: DataFrame, h: DataFrame, measure: str, k: int = 10) -> DataFrame:
+    """Crashes per observed hour with the measure at zero (bin 0) and in ``k`` equal-width bins above.
+
+    Readings and edges are rounded to 9 decimals, so noise in the last digits moves no reading.
+    """
+    hours = _hours_with_crashes(c, h, measure).withColumn("v", F.round("v", 9)).where(F.col("v").isNotNull())
+    above = hours.where(F.col("v") != 0)
+    params = _edges_of(above, "v", k)
+    inner = F.transform(F.sequence(F.lit(1), F.lit(k - 1)), lambda j: F.round(st.edge(j), 9))
+    binned = above.crossJoin(params).select(
+        (F.size(F.filter(inner, lambda e: e < F.col("v"))) + 1).alias("bin"), "crashes")
+    per_bin = (binned.unionByName(hours.where(F.col("v") == 0).select(F.lit(0).alias("bin"), "crashes"))
+               .groupBy("bin").agg(F.count(F.lit(1)).alias("hours"), F.sum("crashes").alias("crashes")))
+    edges = st.bin_domain(params, k).select((F.col("bin") + 1).alias("bin"), F.round("lo", 9).alias("lo"),
+                                            F.round("hi", 9).alias("hi"), "mid")
+    zero = F.when(F.col("bin") == 0, 0.0)
+    out = c.sparkSession.range(k + 1).select(F.col("id").cast("int").alias("bin")).join(edges, "bin", "left").join(
+        per_bin, "bin", "left")
+    return out.select(
+        F.lit(measure).alias("measure"), "bin", *[F.coalesce(zero, F.col(e)).alias(e) for e in ("lo", "hi", "mid")],
+        F.coalesce("hours", F.lit(0)).cast("bigint").alias("hours"),
+        F.coalesce("crashes", F.lit(0)).cast("bigint").alias("crashes"),
+        F.try_divide(F.col("crashes"), F.col("hours")).alias("rate"))
+
+
+def wind_rain_rate_outliers(c: DataFrame, h: DataFrame) -> DataFrame:
+    """Crash rates by rain and by wind level, dry or calm hours apart, with z-scores and two-sigma bands."""
+    c, h = materialize(c.select("ts", "injured", "killed")), materialize(h)
+    banded = [st.zscore_bands(baseline_rate_bins(c, h, m), "rate") for m in ("rain_cm", "wind_kmh")]
+    return banded[0].unionByName(banded[1]).select(
+        "measure", "bin", "lo", "hi", "mid", "hours", "crashes", "rate", "mean", "sd", "z", "band_lo", "band_hi", "outlier")
+
+
+def run_wind_rain_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wind_rain_rate_outliers(clean_crashes_from(spark, data_dir), hourly_weather_from(spark, data_dir))
+
+
+def hourly_weather_coverage(c: DataFrame, h: DataFrame) -> DataFrame:
+    """Observed and unobserved weather hours per day, and the crashes that fall in unobserved ones."""
+    complete = F.lit(True)
+    for m in WEATHER_MEASURES:
+        complete = complete & F.col(m).isNotNull()
+    hours = h.select("ts", F.lit(1).alias("observed"), complete.cast("int").alias("complete"))
+    per_hour = c.where(F.col("ts").isNotNull()).groupBy("ts").agg(F.count(F.lit(1)).alias("crashes"))
+    both = per_hour.join(hours, "ts", "full").withColumn("crashes", F.coalesce("crashes", F.lit(0)))
+    missed = F.col("observed").isNull()
+    counts = {"hours_observed": F.count("observed"), "hours_unobserved": 24 - F.count("observed"),
+              "hours_complete": F.coalesce(F.sum("complete"), F.lit(0)), "crashes": F.sum("crashes"),
+              "crashes_unobserved": F.sum(F.when(missed, F.col("crashes")).otherwise(0)),
+              "crash_hours_unobserved": F.count_if(missed)}
+    return both.groupBy(F.to_date("ts").alias("day")).agg(*[v.cast("bigint").alias(n) for n, v in counts.items()])
+
+
+def run_hourly_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_weather_coverage(clean_crashes_from(spark, data_dir), hourly_weather_from(spark, data_dir))
+
+
 def _is_ideal(value, ideal: float):
     return F.coalesce(F.abs(value - F.lit(ideal)) <= IDEAL_TOLERANCE, F.lit(False))
 
@@ -383,7 +451,7 @@ def weather_trends(c: DataFrame, h: DataFrame) -> DataFrame:
     """Least-squares line of each rate against each measure's readings."""
     rates = rate_by_reading(c, h, TREND_MEASURES)
     long = rates.unpivot(["measure", "value"], TREND_RATES, "rate", "y")
-    return st.linear_fit(long, ["measure", "rate"], "value", "y")
+    return every_group(st.linear_fit(long, ["measure", "rate"], "value", "y"), measure=TREND_MEASURES, rate=TREND_RATES)
 
 
 def run_weather_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,23 +33,25 @@ from crashlens.session import materialize
 NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)]
 
 
-def dense_cells(c: DataFrame, cell_deg: float, min_crashes: int) -> DataFrame:
-    """Crash count, injuries and coordinate sums per grid cell with at least ``min_crashes``."""
+def dense_cells(c: DataFrame, cell_deg: float, min_density: float) -> DataFrame:
+    """Crash count, injuries and coordinate sums per grid cell with at least ``min_density``
+    times the crashes of an average occupied cell."""
     located = c.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     cells = located.groupBy(F.floor(F.col("lon") / cell_deg).alias("cx"),
                             F.floor(F.col("lat") / cell_deg).alias("cy")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("injured").alias("injured"),
         F.sum("lat").alias("sum_lat"), F.sum("lon").alias("sum_lon"))
-    return cells.where(F.col("n") >= min_crashes)
+    average = cells.agg(F.avg("n").alias("average"))
+    return cells.join(F.broadcast(average), F.col("n") >= min_density * F.col("average")).drop("average")
 
 
-def connected_cells(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_cells(cells: DataFrame) -> DataFrame:
     """Adds ``label``: the smallest cell id of the cell's eight-connected component."""
     cell_id = F.col("cx") * F.lit(1 << 31) + F.col("cy")
     nodes = materialize(cells.select("cx", "cy", cell_id.alias("id")))
     labels = nodes.select("cx", "cy", F.col("id").alias("label"))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOURS])
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         # every cell offers its label to its eight neighbours
         offers = (labels.select("cx", "cy", "label", F.explode(offsets).alias("o"))
                   .select((F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
@@ -70,13 +72,13 @@ def connected_cells(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     return cells.join(labels, ["cx", "cy"])
 
 
-def crash_location_clusters(c: DataFrame, cell_deg: float = 0.002, min_crashes: int = 20) -> DataFrame:
+def crash_location_clusters(c: DataFrame, cell_deg: float = 0.002, min_density: float = 4.0) -> DataFrame:
     """Clusters of dense, touching grid cells, largest first.
 
     One row per cluster: crashes, injuries, cells, crash-weighted centre and
     bounding box, with ``rank`` 1 for the cluster holding most crashes.
     """
-    cells = connected_cells(dense_cells(c, cell_deg, min_crashes))
+    cells = connected_cells(dense_cells(c, cell_deg, min_density))
     out = cells.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_cells"), F.sum("n").alias("n"), F.sum("injured").alias("injured"),
         (F.sum("sum_lat") / F.sum("n")).alias("center_lat"), (F.sum("sum_lon") / F.sum("n")).alias("center_lon"),

@@ -55,11 +55,14 @@ class CurrentTable:
                 return None
             raise
 
-    def applied_batches(self) -> set[str]:
+    def committed(self) -> DataFrame:
+        """Ids of the batches in the log, one row each."""
         log = self._log()
-        if log is None:
-            return set()
-        return {r["batch"] for r in log.select("batch").distinct().collect()}
+        return (self.spark.createDataFrame([], _LOG_SCHEMA) if log is None else log).select("batch").distinct()
+
+    def high_water_mark(self):
+        """The greatest version merged so far; None for an empty table."""
+        return self.read().agg(F.max(self.version)).first()[0]
 
     def _manifest(self) -> dict[int, str]:
         """Current data folder per bucket (bounded by the number of buckets)."""
@@ -103,11 +106,11 @@ class CurrentTable:
         place when the batch becomes visible.  Returns False when the batch
         was already applied.
         """
-        if batch_id in self.applied_batches():
+        if not self.committed().filter(F.col("batch") == batch_id).isEmpty():
             return False
         cols = [f.name for f in self.schema.fields]
         incoming = latest_versions(batch.select(*cols), self.key, self.version) \
-            .withColumn("bucket", self._bucket_col())
+            .withColumn("bucket", self._bucket_col()).persist()
         buckets = [int(r["bucket"]) for r in incoming.select("bucket").distinct().collect()
                    if r["bucket"] is not None]
         manifest = self._manifest()
@@ -125,6 +128,7 @@ class CurrentTable:
         entries = [(seq, batch_id, b, write_id) for b in buckets] or [(seq, batch_id, None, None)]
         self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self.root}/_log")
+        incoming.unpersist()
         return True
 
 
@@ -145,13 +149,12 @@ class DeltaLog:
     def total(self, table: CurrentTable, keys: Sequence[str], measures: Sequence[str],
               schema: T.StructType) -> DataFrame:
         """Sum of the committed batches' deltas per key; keys netting to no rows vanish."""
-        done = table.applied_batches()
         try:
             all_deltas = self.spark.read.schema(schema).parquet(self.root)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER" in str(exc):
                 return self.spark.createDataFrame([], schema.add("_unused", T.StringType())).drop("_unused")
             raise
-        kept = all_deltas.where(F.col("batch").isin(*done)) if done else all_deltas.limit(0)
+        kept = all_deltas.join(table.committed(), "batch", "left_semi")
         sums = kept.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
         return sums

@@ -16,6 +16,7 @@ no-op when the batch had in fact been committed.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,12 +66,16 @@ def arrival_batches(raw: DataFrame, n_batches: int) -> list[tuple[str, DataFrame
 def upsert_crash_reports(spark: SparkSession, raw: DataFrame, root: str, n_batches: int = 4) -> DataFrame:
     """Merge the records batch by batch in arrival order; return the current table.
 
-    Batches already in the table's log are skipped, so re-running the job
-    after a failure resumes where it stopped.
+    A later run, with more records or after a failure, goes on from the latest
+    arrival in the table.  Records that arrived at that very moment are merged
+    again, which changes nothing.
     """
     table = crash_table(spark, root)
-    for batch_id, batch in arrival_batches(raw, n_batches):
-        table.merge(batch, batch_id)
+    mark = table.high_water_mark()
+    fresh = raw if mark is None else raw.where(F.col("received_at") >= F.lit(mark))
+    run = uuid.uuid4().hex
+    for batch_id, batch in arrival_batches(fresh, n_batches):
+        table.merge(batch, f"{run}-{batch_id}")
     return table.read()
 
 
@@ -202,9 +207,9 @@ def stream_station_hourly_means(spark: SparkSession, source: str, root: str, max
     """Hourly station means maintained from a stream of station reports.
 
     Repeated reports are dropped by Spark's streaming deduplication; the
-    means are a stateful streaming aggregation whose complete result each
-    micro-batch writes under its own batch folder.  The latest folder is the
-    answer; a replayed micro-batch rewrites its own folder.
+    means are a stateful streaming aggregation.  Each micro-batch writes only
+    the hours it changed, under its own batch folder, and a replayed one
+    rewrites that folder.  An hour's latest row is its answer.
     """
     stream = (spark.readStream.schema(STATION_READINGS).option("maxFilesPerTrigger", max_files)
               .parquet(source))
@@ -219,12 +224,12 @@ def stream_station_hourly_means(spark: SparkSession, source: str, root: str, max
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_root}/batch={batch_id:012d}")
 
-    query = (means.writeStream.outputMode("complete").foreachBatch(apply)
+    query = (means.writeStream.outputMode("update").foreachBatch(apply)
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    batches = spark.read.parquet(out_root).select("batch").distinct().agg(F.max("batch")).first()[0]
-    return spark.read.parquet(f"{out_root}/batch={int(batches):012d}").select(
-        "station", "hour_ts", "n_reports", *MEASURES)
+    written = spark.read.parquet(out_root)
+    latest = F.max_by(F.struct("n_reports", *MEASURES), "batch").alias("row")
+    return written.groupBy("station", "hour_ts").agg(latest).select("station", "hour_ts", "row.*")
 
 
 def run_stream_station_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:

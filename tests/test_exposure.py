@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
 
+from crashlens.functions import time as tf
+from crashlens.plans import crashes as cr
 from crashlens.plans import exposure as ex
 from conftest import check_against_sql, data_dir, duck
 
@@ -55,3 +57,47 @@ def test_binned_density_within_one_percent(spark, folder):
     tol = np.maximum(0.01 * m["density_e"].abs(), 1e-6)
     assert ((m["density"] - m["density_e"]).abs() <= tol).all()
     assert np.allclose(m["x"], m["x_e"])
+
+
+def test_promised_rows_without_values(spark):
+    c = spark.createDataFrame([], "ts timestamp_ntz, injured int, killed int")
+    h = spark.createDataFrame([(None, 1.0, 2.0, 3.0, 4.0, None)],
+                              "ts timestamp_ntz, temp_c double, humidity double, wind_kmh double, rain_cm double, "
+                              "visibility_km double")
+    for out, rows in ((ex.describe_weather(h), 5), (ex.approx_weather_quantiles(h), 5), (ex.weather_quartiles(c, h), 10),
+                      (ex.weather_trends(c, h), 12)):
+        found = out.where("measure = 'visibility_km'").collect()
+        assert out.count() == rows and found and all(r["n"] == 0 for r in found)
+    assert [(r["year"], r["n"]) for r in cr.time_coverage(c).orderBy("year").collect()] == [(None, 0), (2019, 0)]
+
+
+def test_zero_and_equal_width_rate_bins_by_hand(spark):
+    hour = "timestamp_ntz'2020-07-01 {:02d}:00:00'"
+    h = spark.sql(" UNION ALL ".join(
+        f"SELECT {hour.format(i)} AS ts, {v}D AS rain_cm, {v}D AS wind_kmh" for i, v in enumerate([0, 0, 1, 11, 11])))
+    c = spark.sql(" UNION ALL ".join(f"SELECT {hour.format(i)} AS ts, 0 AS injured, 0 AS killed" for i in (0, 3, 3, 4)))
+    out = ex.wind_rain_rate_outliers(c, h).where("measure = 'rain_cm'").orderBy("bin").collect()
+    assert [(r["hours"], r["crashes"]) for r in out] == [(2, 1), (1, 0), *[(0, 0)] * 8, (2, 3)]
+    assert [r["rate"] for r in out] == [0.5, 0.0, *[None] * 8, 1.5]
+    assert (out[0]["lo"], out[1]["lo"], out[1]["hi"], out[10]["hi"]) == (0.0, 0.99, 2.0, 11.0)
+    assert abs(out[5]["mean"] - 2 / 3) < 1e-12
+
+
+def test_weather_coverage_by_hand(spark):
+    h = spark.sql("SELECT timestamp_ntz'2020-07-01 05:00:00' AS ts, 1D AS temp_c, 1D AS humidity, 1D AS wind_kmh, "
+                  "CAST(NULL AS DOUBLE) AS rain_cm, 1D AS visibility_km")
+    c = spark.sql("SELECT explode(array(timestamp_ntz'2020-07-01 05:00:00', timestamp_ntz'2020-07-01 06:00:00', "
+                  "timestamp_ntz'2020-07-01 06:00:00', timestamp_ntz'2020-07-02 00:00:00')) AS ts")
+    out = ex.hourly_weather_coverage(c, h).orderBy("day").collect()
+    assert [tuple(r)[1:] for r in out] == [(1, 23, 0, 3, 2, 1), (0, 24, 0, 1, 1, 1)]
+
+
+def test_hours_are_zoneless(spark):
+    rows = spark.sql("SELECT timestamp_ntz'2020-03-08 02:45:10' AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        out = rows.select(tf.floor_hour(rows["t"]).alias("t"))
+        assert out.dtypes == [("t", "timestamp_ntz")] and str(out.first()["t"]) == "2020-03-08 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.plans import hotspots as hs
 from crashlens.plans.crashes import clean_crashes_from
@@ -30,9 +31,9 @@ def _union_find_clusters(cells):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_clusters_match_brute_force_components(spark, folder):
     c = clean_crashes_from(spark, data_dir(folder))
-    cells = hs.dense_cells(c, 0.002, 20).collect()
+    cells = hs.dense_cells(c, 0.002, 4.0).collect()
     expected = _union_find_clusters([(r["cx"], r["cy"]) for r in cells])
-    labelled = hs.connected_cells(hs.dense_cells(c, 0.002, 20)).collect()
+    labelled = hs.connected_cells(hs.dense_cells(c, 0.002, 4.0)).collect()
     groups = {}
     for r in labelled:
         groups.setdefault(r["label"], set()).add((r["cx"], r["cy"]))
@@ -49,10 +50,18 @@ def test_clusters_of_a_hand_made_grid(spark):
           [(4, 40.0205, -73.9805)]
     c = spark.createDataFrame([(i, lat, lon, 1) for i, (_, lat, lon) in enumerate(pts)],
                               "collision_id long, lat double, lon double, injured long")
-    out = hs.crash_location_clusters(c, cell_deg=0.002, min_crashes=3).orderBy("rank").collect()
+    out = hs.crash_location_clusters(c, cell_deg=0.002, min_density=1.0).orderBy("rank").collect()
     assert [(r["n"], r["n_cells"]) for r in out] == [(6, 2), (3, 1)]
 
 
+def test_clusters_do_not_depend_on_volume(spark):
+    c = clean_crashes_from(spark, data_dir("odd"))
+    once = hs.crash_location_clusters(c).toPandas()
+    tenfold = hs.crash_location_clusters(c.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10))))).toPandas()
+    assert len(once) and list(once["cluster_id"]) == list(tenfold["cluster_id"])
+    assert list(once["n"] * 10) == list(tenfold["n"])
+
+
 def test_effect_tests_statistics(spark):
     d = data_dir("sf0.01")
     out = hs.weather_effect_tests(clean_crashes_from(spark, d), hourly_weather_from(spark, d)).toPandas()

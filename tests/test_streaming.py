@@ -22,20 +22,27 @@ def _split_by_arrival(spark, folder, parts):
     return out, sorted(os.listdir(out))
 
 
-def test_upsert_matches_latest_versions_and_resumes(spark):
+def test_upserts_go_on_with_a_longer_feed(spark):
     d = data_dir("odd")
     root = tempfile.mkdtemp(prefix="upsert-", dir="/tmp")
     raw = Tables(spark, d).crash_reports
-    table = jobs.crash_table(spark, root)
-    batches = jobs.arrival_batches(raw, 5)
-    for bid, b in batches[:3]:
-        assert table.merge(b, bid)
-    # a restarted run skips what is committed and finishes the rest
-    out = jobs.upsert_crash_reports(spark, raw, root, n_batches=5)
-    assert not table.merge(batches[0][1], batches[0][0])
+    early = raw.where("received_at < timestamp'2020-01-01'")
+    jobs.upsert_crash_reports(spark, early, root, n_batches=3)
+    out = jobs.upsert_crash_reports(spark, raw, root, n_batches=4)
     check_against_sql(out, duck(d), LATEST_SQL, ["collision_id"], rtol=0, atol=0)
 
 
+def _in_two_runs(spark, folder, parts, job):
+    """Run a streaming job over half of the feed's files, stop, and run it again over all of them."""
+    feed, names = _split_by_arrival(spark, folder, parts)
+    src = tempfile.mkdtemp(prefix="src-", dir="/tmp")
+    for half in (names[:parts // 2], names[parts // 2:]):
+        for name in half:
+            os.symlink(f"{feed}/{name}", f"{src}/{name}")
+        out = job(f"{src}/*")
+    return out
+
+
 def test_stream_ingest_multi_batch_with_restart(spark):
     d = data_dir("odd")
     feed, parts = _split_by_arrival(spark, d, 6)
@@ -53,21 +60,24 @@ def test_stream_ingest_multi_batch_with_restart(spark):
 @pytest.mark.parametrize("folder", ["odd"])
 def test_stream_hourly_borough_counts_with_amendments(spark, folder):
     d = data_dir(folder)
-    feed, parts = _split_by_arrival(spark, d, 4)
     root = tempfile.mkdtemp(prefix="hb-", dir="/tmp")
-    out = jobs.stream_hourly_borough_counts(spark, f"{feed}/*", root)
+    out = _in_two_runs(spark, d, 4, lambda src: jobs.stream_hourly_borough_counts(spark, src, root))
     check_against_sql(out, duck(d), HOURLY_BOROUGH_SQL, ["hour_ts", "borough"], rtol=0, atol=0)
 
 
 def test_stream_station_means_equal_batch_means(spark):
     d = data_dir("odd")
-    out = jobs.run_stream_station_hourly_means(spark, d)
+    readings = Tables(spark, d).station_readings
+    src, root = (tempfile.mkdtemp(prefix=p, dir="/tmp") for p in ("readings-", "means-"))
+    # the second file repeats a part of the first and splits hours between them
+    for part, rows in (("a", readings.where("valid < '2018-08-01 10:30'")), ("b", readings.where("valid > '2018-07-20'"))):
+        rows.write.parquet(f"{src}/{part}")
+        out = jobs.stream_station_hourly_means(spark, f"{src}/*", root)
     check_against_sql(out, duck(d), wx.HOURLY_STATION_MEANS_SQL, ["station", "hour_ts"])
 
 
 def test_stream_fleet_cubes_equal_batch_cubes(spark):
     d = data_dir("odd")
-    feed, parts = _split_by_arrival(spark, d, 3)
     root = tempfile.mkdtemp(prefix="cubes-", dir="/tmp")
-    out = jobs.stream_fleet_cube_refresh(spark, f"{feed}/*", Tables(spark, d), root)
+    out = _in_two_runs(spark, d, 2, lambda src: jobs.stream_fleet_cube_refresh(spark, src, Tables(spark, d), root))
     check_against_sql(out, duck(d), fl.BUILD_FLEET_CUBES_SQL, ["grain"] + fl.CUBE_KEYS, rtol=0, atol=0)
