@@ -13,7 +13,7 @@ repeated run, so whole maximal runs go, not pieces of them.  The first copy
 (smallest id, then line) stays; all later ones are deleted.
 
 Defined cases: null texts stay null; blank lines belong to no run and stay;
-rows that repeat an id count as one place and are treated alike; a run that
+rows that repeat both id and text count as one place and are treated alike; a run that
 overlaps its own first copy stays.
 """
 
@@ -79,23 +79,25 @@ def line_runs(texts: Iterable[str], min_words: int) -> tuple[np.ndarray, ...]:
 
 def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and the ``runs`` (start, lines) in it that repeat an earlier place."""
+    """The ``runs`` (start, lines) that repeat an earlier place, per ``doc_id`` and ``body`` (hash of the text)."""
     def name_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             of, starts, lengths, names = line_runs(batch["text"], min_words)
             signed = names.view(np.int64)
-            yield pd.DataFrame({"id": batch["id"].to_numpy()[of], "start": starts, "lines": lengths,
-                                "a": signed[:, 0], "b": signed[:, 1]})
+            yield pd.DataFrame({"id": batch["id"].to_numpy()[of], "body": batch["body"].to_numpy()[of],
+                                "start": starts, "lines": lengths, "a": signed[:, 0], "b": signed[:, 1]})
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter("text IS NOT NULL")
-    runs = texts.mapInPandas(name_runs, f"id {id_type}, start bigint, lines bigint, a bigint, b bigint")
-    intervals = (runs.groupBy("a", "b").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"),
+                        F.xxhash64(text).alias("body")).filter("text IS NOT NULL")
+    runs = texts.mapInPandas(name_runs, f"id {id_type}, body bigint, start bigint, lines bigint, a bigint, b bigint")
+    intervals = (runs.groupBy("a", "b")
+                 .agg(F.min(F.struct("id", "body", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
                  .filter("n > 1").drop("n"))
-    same_doc = F.col("id").eqNullSafe(F.col("first.id"))
+    same_doc = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("body") == F.col("first.body"))
     later = runs.join(intervals, ["a", "b"]).filter(
         ~same_doc | (F.col("start") >= F.col("first.start") + F.col("lines")))
-    return later.groupBy(F.col("id").alias("doc_id")).agg(F.collect_set(F.struct("start", "lines")).alias("runs"))
+    return later.groupBy(F.col("id").alias("doc_id"), "body").agg(F.collect_set(F.struct("start", "lines")).alias("runs"))
 
 
 def _without_runs(text: str, runs) -> tuple[str, int]:
@@ -113,9 +115,11 @@ def drop_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         return pd.DataFrame([(t, 0) if r is None or t is None else _without_runs(t, r) for t, r in zip(texts, runs)],
                             columns=["text", "removed"])
 
-    runs = repeated_runs(docs, doc_id, text, min_words).select(F.col("doc_id").alias("_id"), F.col("runs").alias("_runs"))
+    runs = repeated_runs(docs, doc_id, text, min_words).select(
+        F.col("doc_id").alias("_id"), F.col("body").alias("_body"), F.col("runs").alias("_runs"))
     kept = [c for c in docs.columns if c != "lines_removed"]
-    joined = (docs.select(*[F.col(f"`{c}`") for c in kept]).join(runs, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
+    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_body"))
+    joined = (docs.select(*[F.col(f"`{c}`") for c in kept]).join(runs, same, "left")
               .withColumn("_cut", F.when(F.col("_runs").isNotNull(), cut(F.col(text), F.col("_runs")))))
     return joined.select(
         *[F.when(F.col("_runs").isNull(), F.col(text)).otherwise(F.col("_cut.text")).alias(text) if c == text
