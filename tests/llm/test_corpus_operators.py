@@ -4,6 +4,7 @@ import itertools
 import os
 import re
 
+import duckdb
 import numpy as np
 import pytest
 import sentencepiece
@@ -49,6 +50,14 @@ def test_exact_duplicates(docs, empty):
     assert exact_dedup.mark_duplicates(empty).count() == 0
 
 
+def test_exact_duplicates_against_sql(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{folder}/documents.parquet')")
+    expected = con.execute(exact_dedup.EXACT_DUPLICATES_SQL).fetchall()
+    assert sorted(map(tuple, exact_dedup.run_exact_dedup(spark, folder).collect())) == sorted(expected)
+
+
 def _similar(a, b):
     sets = [{tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if (w := (t or "").lower().split()) else set()
             for t in (a, b)]
