@@ -36,7 +36,7 @@ from crashlens.session import materialize
 
 SIMILARITY = 85  # least Jaccard similarity of a link, in percent
 N_WORDS = 4
-SPARE_FRAGMENTS = 8  # equal fragments beyond the first, since those with under two n-grams say little
+SPARE_FRAGMENTS = 0.4  # equal fragments beyond the first, as a share of those that may differ
 SMALL_SET = 24  # below this, single n-grams take the place of fragments
 BLOCK = 1024  # sets of a family that one side of a task holds
 WORDS_IN_MEMORY = 300_000
@@ -89,14 +89,15 @@ def fragment_names(grams: np.ndarray, similarity: int = SIMILARITY) -> np.ndarra
         if largest < SMALL_SET:
             found = _mix(grams[:size - -(-similarity * size // 100) + 1])
         else:
-            count = differ + 1 + SPARE_FRAGMENTS
+            # Linked sets share more fragments than the spare ones, so each may leave out that
+            # many: the smallest, which unrelated texts with a common passage share by chance.
+            spare = 4 + int(differ * SPARE_FRAGMENTS)
+            count = differ + 1 + spare
             cuts = (np.arange(count + 1, dtype=np.float64) * (2.0 ** 64 / count))
             ends = np.searchsorted(grams, np.minimum(cuts, 2.0 ** 64 - 2049).astype(np.uint64))
             ends[-1] = size
-            filled = np.diff(ends) > 1
-            if count - filled.sum() > SPARE_FRAGMENTS:
-                filled[:] = True
-            found = _mix(sums[ends[1:]] - sums[ends[:-1]] + np.arange(count, dtype=np.uint64))[filled]
+            found = _mix(sums[ends[1:]] - sums[ends[:-1]] + np.arange(count, dtype=np.uint64))
+            found = found[np.lexsort((found, np.diff(ends)))[spare:]]
         names.append(_mix(found + np.uint64(level + 1)))
     return np.concatenate(names)
 
