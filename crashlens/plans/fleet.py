@@ -14,7 +14,7 @@ aggregation (one Expand, one shuffle) for consumers that re-slice them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions import time as tf
@@ -171,6 +171,33 @@ def run_build_fleet_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_fleet_cubes(spark, data_dir)
 
 
+def monthly_leaders(cubes: DataFrame) -> DataFrame:
+    """The leading weather, vehicle, borough and borough-hour per month and over all months, ties kept.
+
+    Answered from the pre-aggregates alone, each question from the coarsest grain that holds it.
+    """
+    def answer(question: str, value: Column) -> Column:
+        return F.struct(F.lit(question).alias("question"), value.alias("value"))
+
+    grain = F.col("grain")
+    answers = F.when(grain == "g1", F.array(answer("weather", F.col("weather")), answer("vehicle", F.col("vehicle")))) \
+        .when(grain == "g2", F.array(answer("borough", F.col("borough")))) \
+        .when(grain == "g4", F.array(answer("place_hour", tf.place_hour_label(F.col("borough"), F.col("hour")))))
+    totals = (cubes.where(grain.isin("g1", "g2", "g4")).select("month", "n", F.explode(answers).alias("a"))
+              .groupBy("month", "a.question", "a.value").agg(F.sum("n").alias("n")))
+    every = (totals.select(F.explode(F.array("month", F.lit("All"))).alias("month"), "question", "value", "n")
+             .groupBy("month", "question", "value").agg(F.sum("n").alias("n")))
+    same = Window.partitionBy("month", "question")
+    return (every.withColumns({"_top": F.max("n").over(same), "_all": F.sum("n").over(same)})
+            .where(F.col("n") == F.col("_top"))
+            .select("month", "question", "value", F.col("n").cast("bigint").alias("n"),
+                    safe_ratio(F.col("n"), F.col("_all"), 100.0).alias("share_pct")))
+
+
+def run_monthly_fleet_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_leaders(write_fleet_cubes(spark, data_dir))
+
+
 # ------------------------------------------------------------ selections
 
 def _filter(facts: DataFrame, **lists) -> DataFrame:
@@ -448,3 +475,15 @@ SELECT NULL::BIGINT AS collision_id, ts, day, weekofyear(ts)::INT AS iso_week, s
        borough || ', ' || lpad(hour::VARCHAR, 2, '0') || ':00H' AS place_hour, 0::BIGINT AS weight
 FROM grid
 """
+
+MONTHLY_LEADERS_SQL = f"""WITH cubes AS ({BUILD_FLEET_CUBES_SQL})
+, q AS (SELECT month, 'weather' AS question, weather AS value, n FROM cubes WHERE grain = 'g1'
+  UNION ALL SELECT month, 'vehicle', vehicle, n FROM cubes WHERE grain = 'g1'
+  UNION ALL SELECT month, 'borough', borough, n FROM cubes WHERE grain = 'g2'
+  UNION ALL SELECT month, 'place_hour', borough || ', ' || lpad(hour::VARCHAR, 2, '0') || ':00H', n
+            FROM cubes WHERE grain = 'g4')
+, t AS (SELECT month, question, value, sum(n)::BIGINT AS n FROM q GROUP BY ALL
+  UNION ALL SELECT 'All', question, value, sum(n)::BIGINT FROM q GROUP BY question, value)
+SELECT month, question, value, n, 100.0 * n / sum(n) OVER (PARTITION BY month, question) AS share_pct
+FROM t QUALIFY n = max(n) OVER (PARTITION BY month, question)
+"""

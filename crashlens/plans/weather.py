@@ -19,6 +19,7 @@ from crashlens.functions import time as tf
 from crashlens.functions.measures import (INCHES_TO_CM, KNOTS_TO_KMH, MILES_TO_KM,
                                           fahrenheit_to_celsius, parse_measure)
 from crashlens.operators import series
+from crashlens.operators.joins import broadcast_if_small
 from crashlens.operators.quality import nullity_by_time, nullity_correlation
 from crashlens.session import materialize, new_output_path
 from crashlens.sources.tables import Tables
@@ -159,21 +160,21 @@ def outage_intervals(rows: DataFrame, slices=OUTAGE_SLICES) -> DataFrame:
                        F.coalesce("end_bound", "last").alias("outage_end"))
 
 
-def clean_weather_readings(readings: DataFrame, station: str = DEFAULT_STATION,
-                           slices=OUTAGE_SLICES) -> tuple[DataFrame, DataFrame]:
-    """Repair one station's reports and average them per hour.
+def repair_stations(readings: DataFrame, station: str | None = None,
+                    slices=OUTAGE_SLICES) -> tuple[DataFrame, DataFrame]:
+    """Repair every station's reports on their own and average them per hour.
 
     Wind is interpolated over reports outside the outage intervals only
     (renumbered without them); rain over all reports; visibility over
     reports that have a temperature (renumbered).  Temperature and humidity
     are not filled.  Units are converted before the hourly means.
-    The station's parsed reports and the outage intervals are checkpointed:
-    both feed several branches, and cutting their lineage keeps the plans of
-    the ordered scans small.  Returns (hourly table, outage intervals).
+    The parsed reports and the outage intervals are checkpointed: both feed
+    several branches, and cutting their lineage keeps the plans of the
+    ordered scans small.  Returns (hourly table, outage intervals).
     """
     rows = materialize(station_reports(readings, MEASURES, station=station))
     outages = materialize(outage_intervals(rows, slices))
-    o = F.broadcast(outages.select(F.col("station").alias("_o_station"), "outage_start", "outage_end"))
+    o = broadcast_if_small(outages.select(F.col("station").alias("_o_station"), "outage_start", "outage_end"))
     flagged = rows.join(o, (F.col("station") == F.col("_o_station"))
                         & F.col("valid").between(F.col("outage_start"), F.col("outage_end")), "left")
     flagged = flagged.withColumn("_wind_ok", F.col("_o_station").isNull()) \
@@ -181,16 +182,23 @@ def clean_weather_readings(readings: DataFrame, station: str = DEFAULT_STATION,
     filled = series.interpolate(flagged, ["station"], "valid", ["sknt", "p01i", "vsby"],
                                 eligible={"sknt": F.col("_wind_ok"), "vsby": F.col("tmpf").isNotNull()})
     converted = filled.select(
-        tf.floor_hour(F.col("valid")).alias("ts"),
+        "station", tf.floor_hour(F.col("valid")).alias("ts"),
         fahrenheit_to_celsius(F.col("tmpf")).alias("temp_c"),
         F.col("relh").alias("humidity"),
         (F.col("sknt") * KNOTS_TO_KMH).alias("wind_kmh"),
         (F.col("p01i") * INCHES_TO_CM).alias("rain_cm"),
         (F.col("vsby") * MILES_TO_KM).alias("visibility_km"))
-    hourly = converted.groupBy("ts").agg(*[F.avg(c).alias(c) for c in HOURLY_COLUMNS[1:]])
+    hourly = converted.groupBy("station", "ts").agg(*[F.avg(c).alias(c) for c in HOURLY_COLUMNS[1:]])
     return hourly, outages
 
 
+def clean_weather_readings(readings: DataFrame, station: str = DEFAULT_STATION,
+                           slices=OUTAGE_SLICES) -> tuple[DataFrame, DataFrame]:
+    """One station's repaired hours and its outage intervals."""
+    hourly, outages = repair_stations(readings, station, slices)
+    return hourly.drop("station"), outages
+
+
 def hourly_weather_from(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION) -> DataFrame:
     """The hourly weather table computed from the input folder, checkpointed.
 

@@ -79,6 +79,13 @@ FACTOR_CODES = T.StructType([
     T.StructField("factor_class", T.StringType()),
 ])
 
+# Whole CSV files as downloaded, one per row.
+CSV_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 SCHEMAS = {
     "crash_reports": CRASH_REPORTS,
     "station_readings": STATION_READINGS,
@@ -87,6 +94,8 @@ SCHEMAS = {
     "borough_shapes": BOROUGH_SHAPES,
     "vehicle_codes": VEHICLE_CODES,
     "factor_codes": FACTOR_CODES,
+    "crash_exports": CSV_FILES,
+    "station_exports": CSV_FILES,
 }
 
 
