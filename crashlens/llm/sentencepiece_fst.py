@@ -14,6 +14,7 @@ path, the smallest path wins) is the encoding.
 
 No piece spans the start of a word, so the lattice falls apart into one
 lattice per word and each distinct word is solved once while it is in memory.
+A Python worker keeps its transducer and the solved words from task to task.
 
 Defined cases: a null text encodes to null and an empty one to no ids; the
 model's own word mark (U+2581) decodes to a space; every other text comes
@@ -24,8 +25,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -35,7 +38,8 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 MARK = "▁"
-WORDS_IN_MEMORY = 200_000
+KEPT_RESULTS = 250_000  # times two: words, and as many pairs of pieces, that a worker remembers
+KEPT_LENGTH = 64  # longer words are solved anew each time
 MODEL_NAME = "piece_bpe_32k.model"
 # Where a text is cut into lattices: before word marks, and also between letters
 # and other characters if no piece of the model holds both.
@@ -44,6 +48,25 @@ RUNS = re.compile(rf"{MARK}*(?:[^\W_¹²³]+|(?:[^\w{MARK}]|[_¹²³])+)|{MARK}+
 MIXED = re.compile(r"[^\W_¹²³][\W_¹²³]|[\W_¹²³][^\W_¹²³]")
 
 
+class Remembered(dict):
+    """Results of ``solve`` by argument; when as many as ``KEPT_RESULTS`` are new, the older ones go."""
+
+    def __init__(self, solve: Callable):
+        super().__init__()
+        self.solve, self.older = solve, {}
+
+    def __missing__(self, key):
+        result = self.older.get(key)
+        if result is None:
+            result = self.solve(key)
+        if len(key) <= KEPT_LENGTH:
+            if len(self) >= KEPT_RESULTS:
+                self.older = dict(self)
+                self.clear()
+            self[key] = result
+        return result
+
+
 class PieceTransducer:
     """Encoder and decoder compiled from a serialized SentencePiece model."""
 
@@ -68,18 +91,20 @@ class PieceTransducer:
                 self.ids[piece.piece] = number
                 self.scores[piece.piece] = piece.score
                 self.out[number] = piece.piece.replace(MARK, " ").encode()
+        self.out.append(b"")  # for ids that are null, given as -1
         if len(self.bytes) != 256:
             raise ValueError("the model has no byte fallback, so it cannot encode every text")
         if any(MARK in p.lstrip(MARK) or (p[:2] == MARK * 2 and p.strip(MARK)) for p in self.ids):
             raise ValueError("pieces span several words")
         self.cuts = WORDS if any(MIXED.search(p.lstrip(MARK)) for p in self.ids) else RUNS
-        # Longest piece by its first two characters.
+        # Longest piece by its first three characters; without an entry, no piece is longer than two.
         self.reach: dict[str, int] = {}
         for piece in self.ids:
-            self.reach[piece[:2]] = max(len(piece), self.reach.get(piece[:2], 1))
+            if len(piece) > 2:
+                self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 3))
         self.unknown = 10.0 - min(self.scores.values())
-        self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.may_follow = Remembered(lambda pair: self._merged("".join(pair)) == [*pair])
+        self.words = Remembered(self._encode_word)
 
     def _merged(self, text: str) -> list[str]:
         """Pieces left when the best-scored neighbours merge until none can."""
@@ -96,14 +121,6 @@ class PieceTransducer:
                 gains[at] = score(parts[at] + parts[at + 1], none)
         return parts
 
-    def _may_follow(self, left: str, right: str) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= WORDS_IN_MEMORY:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self._merged(left + right) == [left, right]
-        return known
-
     def shortest_path(self, word: str) -> list[str]:
         """Pieces and unknown characters along the lightest path through one word."""
         return self._only_path(word) if self.merges else self._lightest_path(word)
@@ -114,19 +131,19 @@ class PieceTransducer:
         A position can be reached by one such path only, so one that led
         nowhere is never tried again.
         """
-        ids, size, path = self.ids, len(word), []
-        start, end, dead = 0, min(len(word), self.reach.get(word[:2], 1)), set()
+        ids, reach, may_follow, size, path = self.ids, self.reach, self.may_follow, len(word), []
+        start, end, dead = 0, min(size, reach.get(word[:3], 2)), set()
         while start < size:
             while end > start:
                 piece = word[start:end]
                 if ((piece in ids or end - start == 1) and end not in dead
-                        and (not path or self._may_follow(path[-1], piece))):
+                        and (not path or may_follow[path[-1], piece])):
                     break
                 end -= 1
             if end > start:
                 path.append(piece)
                 start = end
-                end = min(size, start + self.reach.get(word[start:start + 2], 1))
+                end = min(size, start + reach.get(word[start:start + 3], 2))
             else:
                 dead.add(start)
                 end = start - 1
@@ -136,7 +153,7 @@ class PieceTransducer:
     def _lightest_path(self, word: str) -> list[str]:
         weight, last = [0.0] + [float("inf")] * len(word), [""] * (len(word) + 1)
         for start in range(len(word)):
-            for end in range(start + 1, min(len(word), start + self.reach.get(word[start:start + 2], 1)) + 1):
+            for end in range(start + 1, min(len(word), start + self.reach.get(word[start:start + 3], 2)) + 1):
                 piece = word[start:end]
                 if piece in self.ids or end - start == 1:
                     total = weight[start] - self.scores.get(piece, -self.unknown)
@@ -148,32 +165,53 @@ class PieceTransducer:
             end -= len(last[end])
         return path[::-1]
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        found = self.words.get(word)
-        if found is None:
-            out: list[int] = []
-            for piece in self.shortest_path(word):
-                if piece in self.ids:
-                    out.append(self.ids[piece])
-                else:
-                    out.extend(self.bytes[b] for b in piece.encode())
-            if len(self.words) >= WORDS_IN_MEMORY:
-                self.words.clear()
-            found = tuple(out)
-            if len(word) <= 64:
-                self.words[word] = found
-        return found
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of one word as 32-bit integers."""
+        out = array("i")
+        for piece in self.shortest_path(word):
+            if piece in self.ids:
+                out.append(self.ids[piece])
+            else:
+                out.extend(self.bytes[b] for b in piece.encode())
+        return out.tobytes()
 
-    def encode(self, text: str) -> list[int]:
+    def encode_packed(self, text: str | None) -> bytes:
+        """Ids of a text as 32-bit integers."""
         if not text:
-            return []
+            return b""
         marked = self.prefix + text.replace(" ", MARK)
-        return list(chain.from_iterable(map(self._encode_word, self.cuts.findall(marked))))
+        return b"".join(map(self.words.__getitem__, self.cuts.findall(marked)))
+
+    def encode(self, text: str) -> list[int]:
+        return array("i", self.encode_packed(text)).tolist()
 
     def decode(self, ids: Iterable[int]) -> str:
         text = b"".join([self.out[i] for i in ids]).decode(errors="replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
+    def encode_column(self, texts: pa.Array) -> pa.Array:
+        packed = [None if text is None else self.encode_packed(text) for text in texts.to_pylist()]
+        ends = accumulate((len(ids or b"") // 4 for ids in packed), initial=0)
+        values = pa.Array.from_buffers(pa.int32(), sum(len(ids or b"") for ids in packed) // 4,
+                                       [None, pa.py_buffer(b"".join(ids or b"" for ids in packed))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values,
+                                        mask=pa.array([ids is None for ids in packed], pa.bool_()))
+
+    def decode_column(self, ids: pa.Array) -> pa.Array:
+        """Texts of lists of ids; a null id writes nothing."""
+        values = ids.flatten().fill_null(-1).to_numpy().tolist()
+        sizes, texts, at = ids.value_lengths().to_pylist(), [], 0
+        for size in sizes:
+            texts.append(None if size is None else self.decode(values[at:at + size]))
+            at += size or 0
+        return pa.array(texts, pa.string())
+
+
+@lru_cache(maxsize=1)
+def compiled(model: bytes) -> PieceTransducer:
+    """The transducer of a model, kept by the Python worker for its next tasks."""
+    return PieceTransducer(model)
+
 
 def _with_model(docs: DataFrame, model_path: str, added: T.StructField, convert) -> DataFrame:
     """``docs`` plus a column that ``convert(transducer, batch)`` fills.
@@ -188,7 +226,7 @@ def _with_model(docs: DataFrame, model_path: str, added: T.StructField, convert)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(SparkFiles.get(name), "rb") as file:
-            transducer = PieceTransducer(file.read())
+            transducer = compiled(file.read())
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -202,16 +240,14 @@ def encode_texts(docs: DataFrame, model_path: str, text: str = "text", ids: str
     """``docs`` with the piece ids of every whole text; a column named ``ids`` is replaced."""
     return _with_model(
         docs, model_path, T.StructField(ids, T.ArrayType(T.IntegerType())),
-        lambda transducer, rows: pa.array([None if t is None else transducer.encode(t)
-                                           for t in rows[text].to_pylist()], pa.list_(pa.int32())))
+        lambda transducer, rows: transducer.encode_column(rows[text]))
 
 
 def decode_ids(tokens: DataFrame, model_path: str, ids: str = "token_ids", text: str = "text") -> DataFrame:
     """``tokens`` with the text that the piece ids spell; a column named ``text`` is replaced."""
     return _with_model(
         tokens, model_path, T.StructField(text, T.StringType()),
-        lambda transducer, rows: pa.array([None if i is None else transducer.decode(i)
-                                           for i in rows[ids].to_pylist()], pa.string()))
+        lambda transducer, rows: transducer.decode_column(rows[ids]))
 
 
 def default_model() -> str:
