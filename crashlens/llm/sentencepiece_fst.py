@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 MARK = "▁"
-KEPT_RESULTS = 250_000  # times two: words, and as many pairs of pieces, that a worker remembers
+KEPT_RESULTS = 100_000  # times two: words, and as many pairs of pieces, that a worker remembers
 KEPT_LENGTH = 64  # longer words are solved anew each time
 MODEL_NAME = "piece_bpe_32k.model"
 # Where a text is cut into lattices: before word marks, and also between letters
@@ -49,7 +49,7 @@ MIXED = re.compile(r"[^\W_¹²³][\W_¹²³]|[\W_¹²³][^\W_¹²³]")
 
 
 class Remembered(dict):
-    """Results of ``solve`` by argument; when as many as ``KEPT_RESULTS`` are new, the older ones go."""
+    """Results of ``solve`` by text; when as many as ``KEPT_RESULTS`` are new, the older ones go."""
 
     def __init__(self, solve: Callable):
         super().__init__()
@@ -103,7 +103,8 @@ class PieceTransducer:
             if len(piece) > 2:
                 self.reach[piece[:3]] = max(len(piece), self.reach.get(piece[:3], 3))
         self.unknown = 10.0 - min(self.scores.values())
-        self.may_follow = Remembered(lambda pair: self._merged("".join(pair)) == [*pair])
+        # By both pieces with a space between, which no piece holds: one string takes less memory than a pair.
+        self.may_follow = Remembered(lambda pair: self._merged(pair.replace(" ", "")) == pair.split(" "))
         self.words = Remembered(self._encode_word)
 
     def _merged(self, text: str) -> list[str]:
@@ -137,7 +138,7 @@ class PieceTransducer:
             while end > start:
                 piece = word[start:end]
                 if ((piece in ids or end - start == 1) and end not in dead
-                        and (not path or may_follow[path[-1], piece])):
+                        and (not path or may_follow[f"{path[-1]} {piece}"])):
                     break
                 end -= 1
             if end > start:
