@@ -39,7 +39,7 @@ N_WORDS = 4
 SPARE_FRAGMENTS = 0.4  # equal fragments beyond the first, as a share of those that may differ
 SMALL_SET = 24  # below this, single n-grams take the place of fragments
 BLOCK = 1024  # sets of a family that one side of a task holds
-WORDS_IN_MEMORY = 300_000
+WORDS_IN_MEMORY = 100_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 MARK = "▁"
-KEPT_RESULTS = 100_000  # times two: words, and as many pairs of pieces, that a worker remembers
+KEPT_RESULTS = 50_000  # times two: words, and as many pairs of pieces, that a worker remembers
 KEPT_LENGTH = 64  # longer words are solved anew each time
 MODEL_NAME = "piece_bpe_32k.model"
 # Where a text is cut into lattices: before word marks, and also between letters
