@@ -6,6 +6,7 @@ import re
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -95,6 +96,20 @@ def test_tokens_equal_the_library_and_decode_exactly(docs):
         assert r["token_ids"] == (None if r["text"] is None else library.encode(r["text"]))
 
 
+def test_tokens_outlive_forgotten_words_slices_and_null_ids(monkeypatch):
+    monkeypatch.setattr(sentencepiece_fst, "KEPT_RESULTS", 3)
+    path = sentencepiece_fst.default_model()
+    with open(path, "rb") as file:
+        transducer = sentencepiece_fst.PieceTransducer(file.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = [text for _, text, _, _ in TEXTS if text is None or len(text) < 1000]
+    ids = transducer.encode_column(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == [None if text is None else library.encode(text) for text in texts]
+    assert transducer.decode_column(ids[2:7]).to_pylist() == texts[2:7]
+    assert transducer.decode_column(pa.array([[None, *library.encode("one two")], [None]], ids.type)).to_pylist() == [
+        "one two", ""]
+
+
 def test_shards_hold_every_row_once(spark, docs):
     rows = docs.filter("doc_id IS NOT NULL")
     out = sharding.write_shards(rows, new_output_path(spark, "shards"), n_shards=5, bucket_bytes=2000).collect()
