@@ -205,3 +205,11 @@ def test_pipeline_keeps_one_of_each_group(spark):
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     assert out.columns == [*documents.columns, "token_ids"]
     assert out.select("text").distinct().count() == out.select("doc_id").distinct().count() > 0
+
+
+def test_near_copies_are_judged_by_runs_of_five_words(spark):
+    words = [f"w{i}" for i in range(50)]
+    # One changed word leaves 41 of 51 runs of five words (0.804), but 43 of 51 runs of four (0.843).
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:25], "other", *words[26:]])), (3, " ".join(words[::-1]))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
