@@ -6,8 +6,9 @@ is cut out.  How strongly is estimated from the whole corpus: with the
 information content ``IC(e) = -log p(e)`` and the pointwise mutual information
 ``PMI(e, t) = log p(e, t) / (p(e) p(t))``, a term discloses the share
 ``PMI / IC`` of the entity: 0 when unrelated, 1 when seeing the term is seeing
-the entity.  Terms above the threshold are removed; the entities themselves
-are generalised to their kind.
+the entity.  Terms above the threshold are removed wherever they stand in a
+text that holds the entity; the entities themselves are generalised to their
+kind.
 
 Defined cases: null texts count as empty; copied passages count once as
 evidence, because a term must stand between different neighbours each time;
@@ -21,13 +22,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators.joins import broadcast_if_small
 from crashlens.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
+TERM = KINDS.index("term")
 DISCLOSURE = 0.9  # share of an entity's information that a term may give away
 MIN_EVIDENCE = 3  # different places where term and entity stand together
 NEARBY_WORDS = 8
@@ -77,45 +79,63 @@ def find_entities(text: str | None) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], s[0]))
 
 
-def nearby_terms(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int, int, int]]:
-    """Entity, lower-case term, its span and a hash of its neighbours, for terms close to an entity."""
-    for kind, start, end in spans:
-        entity = f"{KINDS[kind]}:{text[start:end].lower()}"
+def entity_name(text: str, span: Span) -> str:
+    kind, start, end = span
+    return f"{KINDS[kind]}:{text[start:end].lower()}"
+
+
+def words_outside(text: str, spans: list[Span], low: int = 0, high: int | None = None) -> Iterator[re.Match]:
+    """Words between ``low`` and ``high`` that touch no entity; ``spans`` are in order of their start."""
+    at, covered = 0, 0
+    for word in WORD.finditer(text, low, len(text) if high is None else high):
+        while at < len(spans) and spans[at][1] < word.end():
+            covered = max(covered, spans[at][2])
+            at += 1
+        if covered <= word.start():
+            yield word
+
+
+def nearby_terms(text: str, spans: list[Span]) -> Iterator[tuple[str, str | None, int | None]]:
+    """Every entity with the lower-case terms close to it and a hash of each term's neighbours.
+
+    Each entity also comes once without a term.
+    """
+    for span in spans:
+        _, start, end = span
+        entity = entity_name(text, span)
+        yield entity, None, None
         # 30 characters per word bound the text that is searched around one entity.
         low, high = max(0, start - 30 * NEARBY_WORDS), end + 30 * NEARBY_WORDS
-        before = list(WORD.finditer(text, low, start))[-NEARBY_WORDS:]
-        after = list(WORD.finditer(text, end, high))[:NEARBY_WORDS]
-        around = [m for m in [*before, *after]
-                  if not any(s < m.end() and m.start() < e for _, s, e in spans)]
+        around = [*list(words_outside(text, spans, low, start))[-NEARBY_WORDS:],
+                  *list(words_outside(text, spans, end, high))[:NEARBY_WORDS]]
         words = ["", *(m[0].lower() for m in around), ""]
-        for i, m in enumerate(around, 1):
-            yield entity, words[i], m.start(), m.end(), xxhash.xxh64_intdigest(f"{words[i - 1]} {words[i + 1]}") >> 1
+        for i in range(1, len(words) - 1):
+            yield entity, words[i], xxhash.xxh64_intdigest(f"{words[i - 1]} {words[i + 1]}") >> 1
+
+
+def _text_id(text: str) -> Column:
+    return F.unhex(F.md5(F.col(text)))
 
 
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the text, plus ``entities`` and the ``terms`` near them."""
-    @F.pandas_udf("entities array<struct<kind:int,start:int,end:int>>, "
-                  "terms array<struct<entity:string,term:string,start:int,end:int,between:bigint>>")
-    def found(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for body in texts:
-            spans = find_entities(body)
-            rows.append((spans, list(nearby_terms(body, spans)) if spans else []))
-        return pd.DataFrame({
-            "entities": [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans, _ in rows],
-            "terms": [[dict(zip(("entity", "term", "start", "end", "between"), t)) for t in terms] for _, terms in rows]})
+    """``text_id``, ``entity``, ``term`` and ``between`` (its neighbours) of the terms near entities."""
+    @F.pandas_udf("array<struct<entity:string,term:string,between:bigint>>")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("entity", "term", "between"), t)) for t in nearby_terms(body, spans)]
+                          if (spans := find_entities(body)) else None for body in texts], dtype=object)
 
-    return docs.withColumn("_found", found(F.col(text))).drop(text).select("*", "_found.*").drop("_found")
+    return (docs.select(_text_id(text).alias("text_id"), F.explode(found(F.col(text))).alias("t"))
+            .select("text_id", "t.*").distinct())
 
 
 def disclosing_terms(docs: DataFrame, terms: DataFrame, text: str = "text",
-                     disclosure: float = DISCLOSURE, min_evidence: int = MIN_EVIDENCE) -> DataFrame:
+                     disclosure: float = DISCLOSURE) -> DataFrame:
     """Pairs of ``entity`` and ``term`` where the term gives away more than ``disclosure``.
 
     ``terms`` has the terms seen near entities.  Document frequencies come
     from all of ``docs``, but only for terms that could still qualify.
     """
-    places = terms.select("entity", "term", "between").distinct()
+    places = terms.filter("term IS NOT NULL").select("entity", "term", "between").distinct()
     together = places.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
     near = together.groupBy("term").agg(F.sum("both").alias("near"))
     mentions = together.groupBy("entity").agg(F.max("both").alias("mentions"))
@@ -124,7 +144,7 @@ def disclosing_terms(docs: DataFrame, terms: DataFrame, text: str = "text",
     # information can only fall from here on.
     information = -F.ln(F.col("mentions") / F.lit(float(n_docs)))
     share = lambda seen: 1 + F.try_divide(F.ln(F.col("both") / seen), information)
-    likely = materialize(together.filter(F.col("both") >= min_evidence).join(near, "term").join(mentions, "entity")
+    likely = materialize(together.filter(F.col("both") >= MIN_EVIDENCE).join(near, "term").join(mentions, "entity")
                          .filter(share(F.col("near")) >= disclosure))
     wanted = broadcast_if_small(likely.select("term").distinct())
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+"))).alias("term"))
@@ -133,22 +153,31 @@ def disclosing_terms(docs: DataFrame, terms: DataFrame, text: str = "text",
             .select("entity", "term"))
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE,
-                       min_evidence: int = MIN_EVIDENCE) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
     """``docs`` without the text, plus ``entities`` and ``spans`` (entities and disclosing terms).
 
     Both are arrays of ``kind`` (index in ``KINDS``), ``start`` and ``end``, in order of start and kind.
     """
-    scanned = materialize(scan(docs.withColumn("_row", F.monotonically_increasing_id()), text))
-    terms = scanned.select("_row", F.explode("terms").alias("t")).select("_row", "t.*")
-    pairs = broadcast_if_small(materialize(disclosing_terms(docs, terms, text, disclosure, min_evidence)))
-    kind = F.lit(KINDS.index("term")).alias("kind")
-    disclosed = (terms.join(pairs, ["entity", "term"]).groupBy("_row")
-                 .agg(F.collect_set(F.struct(kind, "start", "end")).alias("_terms")))
-    every = F.concat("entities", F.coalesce("_terms", F.array().cast("array<struct<kind:int,start:int,end:int>>")))
-    by_start = F.transform(F.array_sort(F.transform(every, lambda s: F.struct(s.start, s.kind, s.end))),
-                           lambda s: F.struct(s.kind, s.start, s.end))
-    return scanned.join(disclosed, "_row", "left").withColumn("spans", by_start).drop("_row", "terms", "_terms")
+    terms = materialize(scan(docs, text))
+    pairs = broadcast_if_small(materialize(disclosing_terms(docs, terms, text, disclosure)))
+    disclosed = materialize(terms.select("text_id", "entity").distinct().join(pairs, "entity")
+                            .groupBy(F.col("text_id").alias("_text_id")).agg(F.collect_set("term").alias("_terms")))
+
+    @F.pandas_udf("entities array<struct<kind:int,start:int,end:int>>, spans array<struct<kind:int,start:int,end:int>>")
+    def mark(texts: pd.Series, disclosed_terms: pd.Series) -> pd.DataFrame:
+        rows = []
+        for body, words in zip(texts, disclosed_terms):
+            entities = spans = find_entities(body)
+            if words is not None:
+                words = set(words)
+                found = [(TERM, *m.span()) for m in words_outside(body, entities) if m[0].lower() in words]
+                spans = sorted(entities + found, key=lambda s: (s[1], s[0]))
+            rows.append([[dict(zip(("kind", "start", "end"), s)) for s in part] for part in (entities, spans)])
+        return pd.DataFrame(rows, columns=["entities", "spans"])
+
+    return (docs.withColumn("_text_id", _text_id(text)).join(broadcast_if_small(disclosed), "_text_id", "left")
+            .withColumn("_found", mark(F.col(text), F.col("_terms"))).drop(text, "_text_id", "_terms")
+            .select("*", "_found.*").drop("_found"))
 
 
 def sanitize(text: str | None, spans) -> str | None:

@@ -168,6 +168,23 @@ def test_terms_that_disclose_an_entity(spark):
     assert personal_data.sanitize(rows[0][1], spans) == "letter  office [email]"
 
 
+def _sanitized(spark, rows):
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    spans = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(docs).collect()}
+    return [personal_data.sanitize(text, spans[i]) for i, text in enumerate(rows)]
+
+
+# made-up people and addresses
+KNOWN = [f"{a} zebulon {b} z@mail.example" for a, b in itertools.permutations(["letter", "office", "garden", "window"], 2)]
+PLAIN = [f"letter from office garden window at {a} or {b}" for a, b in itertools.permutations(WORDS, 2)]
+
+
+def test_disclosing_terms_go_from_the_whole_text(spark):
+    between = " ".join(WORDS * 5)
+    rows = [f"{KNOWN[0]} {between} Zebulon", *KNOWN[1:], *PLAIN]
+    assert _sanitized(spark, rows)[0] == f"letter  office [email] {between} "
+
+
 def test_language_of_held_out_texts(spark):
     rng = np.random.default_rng(3)
     parts = {"xa": ["ba", "do", "mi", "lu"], "xb": ["krz", "sch", "eft", "orn"]}
