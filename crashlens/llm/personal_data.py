@@ -10,9 +10,12 @@ the entity.  Terms above the threshold are removed wherever they stand in a
 text that holds the entity; the entities themselves are generalised to their
 kind.
 
-Defined cases: null texts count as empty; copied passages count once as
-evidence, because a term must stand between different neighbours each time;
-repeated rows are treated alike; an empty table gives an empty result.
+All probabilities are shares of the distinct texts, so copies of a text
+change nothing.
+
+Defined cases: null texts count as empty; a passage with term and entity that
+is copied into other texts counts once for this pair; repeated rows are treated
+alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -43,6 +46,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]+")
+NO_WORD = r"[^\p{L}\p{Nl}\p{No}]+"  # what stands between such words, as a Java pattern
 
 Span = tuple[int, int, int]  # index in KINDS, start, end (exclusive), in code points
 
@@ -128,28 +132,34 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
             .select("text_id", "t.*").distinct())
 
 
-def disclosing_terms(docs: DataFrame, terms: DataFrame, text: str = "text",
-                     disclosure: float = DISCLOSURE) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` where the term gives away more than ``disclosure``.
+def disclosing_terms(docs: DataFrame, terms: DataFrame, text: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
+    """Pairs of ``entity`` and ``term`` where the term gives away at least ``disclosure``.
 
     ``terms`` has the terms seen near entities.  Document frequencies come
     from all of ``docs``, but only for terms that could still qualify.
     """
-    places = terms.filter("term IS NOT NULL").select("entity", "term", "between").distinct()
-    together = places.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both"))
-    near = together.groupBy("term").agg(F.sum("both").alias("near"))
+    terms = terms.filter("term IS NOT NULL")
+    together = (terms.groupBy("entity", "term")
+                .agg(F.count_distinct("text_id").alias("texts"), F.count_distinct("between").alias("places"))
+                .withColumn("both", F.least("texts", "places")))
+    near = terms.groupBy("term").agg(F.count_distinct("text_id").alias("near"))
     mentions = together.groupBy("entity").agg(F.max("both").alias("mentions"))
-    n_docs = max(2, docs.count())
+    bodies = docs.select(_text_id(text).alias("text_id"), F.col(text).alias("text"))
+    n_texts = max(2, bodies.select("text_id").distinct().count())
+    information = -F.ln(F.col("mentions") / F.lit(float(n_texts)))
+
+    def share(seen: Column) -> Column:
+        # Texts that repeat a passage with both are left out of both counts.
+        return 1 - F.try_divide(F.ln((seen - F.col("texts") + F.col("both")) / F.col("both")), information)
+
     # Seen anywhere, a term is at least as frequent as near entities, so its share of disclosed
     # information can only fall from here on.
-    information = -F.ln(F.col("mentions") / F.lit(float(n_docs)))
-    share = lambda seen: 1 + F.try_divide(F.ln(F.col("both") / seen), information)
     likely = materialize(together.filter(F.col("both") >= MIN_EVIDENCE).join(near, "term").join(mentions, "entity")
                          .filter(share(F.col("near")) >= disclosure))
     wanted = broadcast_if_small(likely.select("term").distinct())
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+"))).alias("term"))
-    seen = words.join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).alias("seen"))
-    return (likely.join(seen, "term").filter(share(F.greatest("near", "seen")) >= disclosure)
+    words = bodies.select("text_id", F.explode(F.array_distinct(F.split(F.lower("text"), NO_WORD))).alias("term"))
+    seen = words.join(wanted, "term").groupBy("term").agg(F.count_distinct("text_id").alias("seen"))
+    return (likely.join(seen, "term", "left").filter(share(F.greatest("near", "seen")) >= disclosure)
             .select("entity", "term"))
 
 

@@ -185,6 +185,14 @@ def test_disclosing_terms_go_from_the_whole_text(spark):
     assert _sanitized(spark, rows)[0] == f"letter  office [email] {between} "
 
 
+def test_copies_change_no_disclosing_term(spark):
+    rows = [*KNOWN, *PLAIN, "window zebulon garden"]
+    expected = _sanitized(spark, rows)
+    assert expected[0] == "letter  office [email]"
+    for copied in (rows[0], rows[-1]):
+        assert _sanitized(spark, rows + [copied] * 40)[:len(rows)] == expected
+
+
 def test_language_of_held_out_texts(spark):
     rng = np.random.default_rng(3)
     parts = {"xa": ["ba", "do", "mi", "lu"], "xb": ["krz", "sch", "eft", "orn"]}
