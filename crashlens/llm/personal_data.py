@@ -10,8 +10,8 @@ the entity.  Terms above the threshold are removed wherever they stand in a
 text that holds the entity; the entities themselves are generalised to their
 kind.
 
-All probabilities are shares of the distinct texts, so copies of a text
-change nothing.
+All probabilities are shares of the distinct texts, so an entity mentioned once
+is judged like any other, and copies of a text change nothing.
 
 Defined cases: null texts count as empty; a passage with term and entity that
 is copied into other texts counts once for this pair; repeated rows are treated
@@ -34,7 +34,6 @@ from crashlens.session import materialize
 KINDS = ("email", "ip", "card", "phone", "term")
 TERM = KINDS.index("term")
 DISCLOSURE = 0.9  # share of an entity's information that a term may give away
-MIN_EVIDENCE = 3  # different places where term and entity stand together
 NEARBY_WORDS = 8
 
 LOCAL = r"[A-Za-z0-9._%+-]"
@@ -154,8 +153,7 @@ def disclosing_terms(docs: DataFrame, terms: DataFrame, text: str = "text", disc
 
     # Seen anywhere, a term is at least as frequent as near entities, so its share of disclosed
     # information can only fall from here on.
-    likely = materialize(together.filter(F.col("both") >= MIN_EVIDENCE).join(near, "term").join(mentions, "entity")
-                         .filter(share(F.col("near")) >= disclosure))
+    likely = materialize(together.join(near, "term").join(mentions, "entity").filter(share(F.col("near")) >= disclosure))
     wanted = broadcast_if_small(likely.select("term").distinct())
     words = bodies.select("text_id", F.explode(F.array_distinct(F.split(F.lower("text"), NO_WORD))).alias("term"))
     seen = words.join(wanted, "term").groupBy("term").agg(F.count_distinct("text_id").alias("seen"))

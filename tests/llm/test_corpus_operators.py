@@ -193,6 +193,11 @@ def test_copies_change_no_disclosing_term(spark):
         assert _sanitized(spark, rows + [copied] * 40)[:len(rows)] == expected
 
 
+def test_terms_near_an_entity_mentioned_once(spark):
+    once = "letter from zebulon at z@mail.example or +1 555 010 7713"
+    assert _sanitized(spark, [once, *PLAIN])[0] == "letter from  at [email] or [phone]"
+
+
 def test_language_of_held_out_texts(spark):
     rng = np.random.default_rng(3)
     parts = {"xa": ["ba", "do", "mi", "lu"], "xb": ["krz", "sch", "eft", "orn"]}
