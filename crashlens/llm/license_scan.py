@@ -1,15 +1,18 @@
-"""License scans as an exact set-similarity join of text lines with notice templates.
+"""License scans as an exact set-similarity join of text blocks with notice templates.
 
-Tokens are ordered by how many lines of the corpus hold them, rarest first.  A
-line that holds enough of a template's tokens must hold one of the template's
-first few, so only lines with such a prefix token are joined.  The number of
-tokens the line shares with the template vocabulary (length filter) and what
+Notices are often wrapped over several lines.  A block is therefore a line and
+as many of the words after it as a notice that begins in the line can need.
+
+Tokens are ordered by how often the corpus holds them, rarest first.  A
+block that holds enough of a template's tokens must hold one of the template's
+first few, so only blocks with such a prefix token are joined.  The number of
+tokens the block shares with the template vocabulary (length filter) and what
 is left of both after the shared token (positional filter) rule out most of
 the rest before sets are compared.  Fixed phrases are found in whole texts
 beside that.  Everything is built-in column functions.
 
 Defined cases: null texts count as empty; a text without a phrase has no first
-or last word; rows that share an id share its line matches.
+or last word; rows that share an id share its notices.
 """
 
 from __future__ import annotations
@@ -56,6 +59,7 @@ class Template:
     label: str
     ranks: tuple[int, ...]
     needed: int
+    n_words: int
 
     @property
     def prefix(self) -> tuple[int, ...]:
@@ -89,31 +93,46 @@ def order_templates(docs: DataFrame, templates: Mapping[str, str], containment:
     seen = {row["token"]: row["n"] for row in counts.collect()}
     order = sorted(vocabulary, key=lambda t: (seen.get(t, 0), t))
     rank = {token: i for i, token in enumerate(order)}
-    return order, [Template(label, tuple(sorted(rank[t] for t in words)), -int(-containment * len(words) // 1))
+    return order, [Template(label, tuple(sorted(rank[t] for t in words)), -int(-containment * len(words) // 1),
+                            len(re.findall(f"{WORD}+", templates[label])))
                    for label, words in tokens.items()]
 
 
 def match_templates(docs: DataFrame, templates: Mapping[str, str], containment: float = CONTAINMENT,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``line`` (from 0), ``label`` and ``containment`` of every line that holds enough of a template."""
+    """``doc_id``, ``line``, ``label`` and ``containment`` of every block that holds enough of a template.
+
+    ``line`` (from 0) is the one that the block begins with.
+    """
     order, ordered = order_templates(docs, templates, containment, text)
-    prefix_words = [order[r] for r in sorted({r for t in ordered for r in t.prefix})]
+    prefix_ranks = sorted({r for t in ordered for r in t.prefix})
+    prefix_words = [order[r] for r in prefix_ranks]
     notices = docs.sparkSession.createDataFrame(
-        [(t.label, list(t.ranks), t.needed, rank, i) for t in ordered for i, rank in enumerate(t.prefix)],
-        "label string, ranks array<int>, needed int, rank int, place int")
+        [(t.label, list(t.ranks), t.needed, t.n_words, rank, i) for t in ordered for i, rank in enumerate(t.prefix)],
+        "label string, ranks array<int>, needed int, n_words int, rank int, place int")
 
-    has_prefix = _whole_words(prefix_words)
-    lines = (docs.filter(_mentions(F.col(text), prefix_words))
-             .select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "text"))
-             .filter(_mentions(F.col("text"), prefix_words) & F.col("text").rlike(has_prefix)))
+    # Every word as its rank, or -1 outside the templates; lines without words drop out.
     rank_of = F.array(*map(F.lit, order))
-    known = (lines.withColumn("ranks", F.array_sort(F.filter(F.array_distinct(F.transform(
-        words_of(F.col("text")), lambda w: F.array_position(rank_of, w).cast("int") - 1)), lambda r: r >= 0)))
-        .select("doc_id", "line", F.col("ranks").alias("held"), F.posexplode("ranks").alias("at", "rank")))
+    ranks = lambda line: F.transform(words_of(line), lambda w: F.array_position(rank_of, w).cast("int") - 1)
+    lines = (docs.filter(_mentions(F.col(text), prefix_words) & F.col(text).rlike(_whole_words(prefix_words)))
+             .select(F.col(doc_id).alias("doc_id"), F.filter(
+                 F.transform(F.split(F.col(text), "\n"), lambda line, i: F.struct(i.alias("line"), ranks(line).alias("own"))),
+                 lambda line: F.size(line.own) > 0).alias("lines")))
+    # A notice that begins in a line has at most this many words after it, on as many lines.
+    longest = max(t.n_words for t in ordered) - 1
+    starts = lines.select("doc_id", "lines", F.transform(
+        "lines", lambda line: F.slice(line.own, 1, longest)).alias("starts"))
+    blocks = starts.select("doc_id", F.explode(F.transform("lines", lambda line, i: F.struct(
+        line.line.alias("line"), line.own.alias("own"),
+        F.slice(F.flatten(F.slice("starts", i + 2, longest)), 1, longest).alias("after")))).alias("b")).select("doc_id", "b.*")
+    known = (blocks.withColumn("held", F.array_sort(F.filter(F.array_union("own", "after"), lambda r: r >= 0)))
+             .filter(F.arrays_overlap("held", F.array(*map(F.lit, prefix_ranks))))
+             .select("doc_id", "line", "own", "after", "held", F.posexplode("held").alias("at", "rank")))
     left = F.least(F.size("ranks") - F.col("place"), F.size("held") - F.col("at"))
     near = known.join(F.broadcast(notices), "rank").filter(
         (F.size("held") >= F.col("needed")) & (left + F.least("place", "at") >= F.col("needed")))
-    shared = F.size(F.array_intersect("held", "ranks"))
+    block = F.array_union("own", F.slice("after", F.lit(1), F.col("n_words") - 1))
+    shared = F.size(F.array_intersect("ranks", block))
     return (near.withColumn("shared", shared).filter(F.col("shared") >= F.col("needed"))
             .groupBy("doc_id", "line", "label").agg(F.max(F.col("shared") / F.size("ranks")).alias("containment")))
 

@@ -146,6 +146,17 @@ def test_license_places_and_notices(spark, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_notices_wrapped_over_lines(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n#\n"
+           "# modification, are permitted provided that the following conditions\n# are met:")
+    apart = "Released under the\n" + "one two three four five\n" * 3 + "MIT License"
+    rows = [(1, f"intro\n\n{mit}\nend"), (2, bsd), (3, f"{bsd}\n{mit}"), (4, "\n".join(mit.split())), (5, apart)]
+    out = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in out} == {1: "mit-text", 2: "bsd", 3: "bsd,mit-text", 4: "mit-text", 5: ""}
+
+
 @pytest.mark.parametrize("text", ["a@b.c_x@y.zz@q.ww", "1.2.3.4.5.6.7.8 1.2.3.256", "4111 1111 1111 1111-5",
                                   "+1 (017) 555-7713 +1+222 333 4444", "a@b..c@d.e", "", None])
 def test_entities_equal_the_plain_patterns(text):
