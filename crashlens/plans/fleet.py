@@ -14,6 +14,8 @@ aggregation (one Expand, one shuffle) for consumers that re-slice them.
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -131,11 +133,12 @@ def run_pad_fleet_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pad_fleet_facts(fleet_facts_from(spark, data_dir))
 
 
-def build_fleet_cubes(facts: DataFrame) -> DataFrame:
+def build_fleet_cubes(facts: DataFrame, keep_missing: bool = False) -> DataFrame:
     """The five additive pre-aggregates in one long table keyed by ``grain``.
 
-    Groups with a NULL in one of their grain's columns are dropped.
-    Injuries and deaths are summed only at the factor grain.
+    Groups with a NULL in one of their grain's columns are dropped unless
+    ``keep_missing`` is set, as reports need that also count crashes without a
+    borough or weather.  Injuries and deaths are summed only at the factor grain.
     """
     sets = [[F.col(c) for c in cols] for cols in GRAINS.values()]
     agg = facts.groupingSets(sets, *[F.col(c) for c in CUBE_KEYS]).agg(
@@ -151,7 +154,7 @@ def build_fleet_cubes(facts: DataFrame) -> DataFrame:
         nonnull = F.lit(True)
         for k in cols:
             nonnull = nonnull & F.col(k).isNotNull()
-        complete = F.when(is_it, nonnull).otherwise(complete)
+        complete = F.when(is_it, F.lit(keep_missing) | nonnull).otherwise(complete)
     out = agg.withColumn("grain", grain).where(complete)
     is_g5 = F.col("grain") == "g5"
     return out.select("grain", *CUBE_KEYS, F.col("n").cast("bigint").alias("n"),
@@ -159,10 +162,11 @@ def build_fleet_cubes(facts: DataFrame) -> DataFrame:
                       F.when(is_g5, F.col("_kil")).cast("bigint").alias("killed"))
 
 
-def write_fleet_cubes(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def write_fleet_cubes(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                      keep_missing: bool = False) -> DataFrame:
     """Persist the five pre-aggregates (partitioned by grain) and return the written table."""
     out_path = out_path or new_output_path(spark, "fleet_cubes")
-    build_fleet_cubes(fleet_facts_from(spark, data_dir)).write.mode("overwrite") \
+    build_fleet_cubes(fleet_facts_from(spark, data_dir), keep_missing).write.mode("overwrite") \
         .partitionBy("grain").parquet(out_path)
     return spark.read.parquet(out_path).select("grain", *CUBE_KEYS, "n", "injured", "killed")
 
@@ -198,6 +202,39 @@ def run_monthly_fleet_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_leaders(write_fleet_cubes(spark, data_dir))
 
 
+def dashboard_answers(cubes: DataFrame) -> DataFrame:
+    """Total, busiest day, busiest borough-hour and commonest factor for every choice of the dashboard.
+
+    A choice sets month, vehicle, weather and borough to one value each or
+    leaves them open (NULL).  Totals of choices without a borough come from the
+    grain without boroughs, so crashes whose borough is unknown count there.
+    Cube rows are few, whatever the number of crashes: each goes to the up to
+    16 choices that it meets.
+    """
+    grain = F.col("grain")
+    question = F.when(grain.isin("g1", "g2"), "total").when(grain == "g3", "day") \
+        .when(grain == "g4", "place_hour").otherwise("factor")
+    value = F.when(grain == "g3", F.col("day").cast("string")) \
+        .when(grain == "g4", tf.place_hour_label(F.col("borough"), F.col("hour"))) \
+        .when(grain == "g5", F.col("factor_raw"))
+    rows = cubes.select("grain", "month", "vehicle", "weather", "borough", "n", question.alias("question"),
+                        value.alias("value"))
+    for field in ("month", "vehicle", "weather"):
+        rows = rows.withColumn(field, F.explode(F.array(F.col(field), F.lit(None))))
+    boroughs = F.when(grain.isin("g1", "g2"), F.array("borough")).otherwise(F.array(F.col("borough"), F.lit(None)))
+    choice = ["month", "vehicle", "weather", "borough", "question"]
+    counts = (rows.withColumn("borough", F.explode(boroughs)).groupBy(*choice, "value").agg(F.sum("n").alias("n")))
+    return (counts.withColumn("_top", F.max("n").over(Window.partitionBy(*choice))).where("n = _top")
+            .select(*choice, "value", F.col("n").cast("bigint").alias("n")))
+
+
+def run_dashboard_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers from the written pre-aggregates, written for the dashboard to look up."""
+    out_path = new_output_path(spark, "dashboard_answers")
+    dashboard_answers(write_fleet_cubes(spark, data_dir)).write.parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 # ------------------------------------------------------------ selections
 
 def _filter(facts: DataFrame, **lists) -> DataFrame:
@@ -368,6 +405,48 @@ def run_factor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor_risk(fleet_facts_from(spark, data_dir))
 
 
+# ------------------------------------------------ reports from the pre-aggregates
+
+# The fields by which each report groups; its selections add theirs.
+REPORT_FIELDS = {
+    linked_totals: {"month", "vehicle", "weather"},
+    borough_density: {"borough"},
+    calendar_totals: {"day"},
+    hourly_series: {"borough", "hour"},
+    peak_place_hour: {"borough", "hour"},
+    leaders_at_hour: {"borough", "hour", "day"},
+    hourly_ties: {"borough", "hour"},
+    factor_risk: {"borough", "factor_raw"},
+}
+SELECTED_FIELDS = {"months": "month", "vehicles": "vehicle", "weathers": "weather", "boroughs": "borough",
+                   "selected_boroughs": "borough", "weekdays": "day", "hours": "hour", "factors": "factor_raw"}
+
+
+def coarsest_grain(fields: set[str]) -> str:
+    """The first stored grain that holds all ``fields``; each later one is finer and larger."""
+    for name, columns in GRAINS.items():
+        if fields <= set(columns):
+            return name
+    raise ValueError(f"no pre-aggregate holds {sorted(fields)} together")
+
+
+def facts_from_cubes(cubes: DataFrame, fields: set[str]) -> DataFrame:
+    """The coarsest grain with all ``fields`` in the shape of the fact table: counts become weights.
+
+    ``cubes`` must have been built with ``keep_missing``.
+    """
+    rows = cubes.where(F.col("grain") == coarsest_grain(fields))
+    return rows.select(*CUBE_KEYS, tf.weekday_short(F.col("day")).alias("weekday"), "injured", "killed",
+                       F.col("n").alias("weight"))
+
+
+def report_from_cubes(report, cubes: DataFrame, *tables: DataFrame, **selections) -> DataFrame:
+    """The same rows as ``report(facts, *tables, **selections)`` without reading the facts."""
+    defaults = {name: p.default for name, p in inspect.signature(report).parameters.items() if name in SELECTED_FIELDS}
+    chosen = {SELECTED_FIELDS[name] for name, values in (defaults | selections).items() if name in SELECTED_FIELDS and values}
+    return report(facts_from_cubes(cubes, REPORT_FIELDS[report] | chosen), *tables, **selections)
+
+
 # ------------------------------------------------ cross-check SQL (DuckDB)
 
 FLEET_FACTS_SQL = f"WITH c AS ({CLEAN_CRASHES_SQL}),\n" + region_edges_sql("borough_shapes", "borough_pos") + ",\n" \
@@ -487,3 +566,22 @@ MONTHLY_LEADERS_SQL = f"""WITH cubes AS ({BUILD_FLEET_CUBES_SQL})
 SELECT month, question, value, n, 100.0 * n / sum(n) OVER (PARTITION BY month, question) AS share_pct
 FROM t QUALIFY n = max(n) OVER (PARTITION BY month, question)
 """
+
+DASHBOARD_ANSWERS_SQL = f"WITH k AS ({BUILD_FLEET_CUBES_SQL})\n" + """
+, q AS (
+  SELECT grain, month, vehicle, weather, borough, n, CASE grain WHEN 'g3' THEN 'day' WHEN 'g4' THEN 'place_hour' ELSE 'factor' END AS question,
+         CASE grain WHEN 'g3' THEN CAST(day AS VARCHAR) WHEN 'g4' THEN borough || ', ' || lpad(hour::VARCHAR, 2, '0') || ':00H'
+                    ELSE factor_raw END AS value
+  FROM k WHERE grain IN ('g3', 'g4', 'g5'))
+, answers AS (
+  SELECT month, vehicle, weather, NULL AS borough, 'total' AS question, NULL AS value, sum(n)::BIGINT AS n
+  FROM k WHERE grain = 'g1' GROUP BY CUBE (month, vehicle, weather)
+  UNION ALL
+  SELECT month, vehicle, weather, borough, 'total', NULL, sum(n)::BIGINT
+  FROM k WHERE grain = 'g2' GROUP BY borough, CUBE (month, vehicle, weather)
+  UNION ALL
+  SELECT month, vehicle, weather, borough, question, value, sum(n)::BIGINT
+  FROM q GROUP BY question, value, CUBE (month, vehicle, weather, borough))
+SELECT * FROM answers
+QUALIFY n = max(n) OVER (PARTITION BY month, vehicle, weather, borough, question)
+"""

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.plans import fleet as fl
-from conftest import check_against_sql, data_dir, duck
+from crashlens.sources.tables import Tables
+from conftest import assert_same, check_against_sql, data_dir, duck
 
 CASES = [
     ("build_fleet_facts", fl.run_build_fleet_facts, fl.FLEET_FACTS_SQL, ["collision_id"]),
@@ -17,6 +18,8 @@ CASES = [
     ("leaders_at_hour", fl.run_leaders_at_hour, fl.LEADERS_AT_HOUR_SQL, ["borough"]),
     ("hourly_ties", fl.run_hourly_ties, fl.HOURLY_TIES_SQL, ["hour", "n"]),
     ("factor_risk", fl.run_factor_risk, fl.FACTOR_RISK_SQL, ["factor_raw", "borough"]),
+    ("dashboard_answers", fl.run_dashboard_answers, fl.DASHBOARD_ANSWERS_SQL,
+     ["month", "vehicle", "weather", "borough", "question", "value"]),
     ("pad_fleet_facts", fl.run_pad_fleet_facts, fl.PAD_FLEET_FACTS_SQL,
      ["weight", "collision_id", "ts", "borough", "vehicle", "weather"]),
 ]
@@ -82,3 +85,37 @@ def test_peaks_keep_ties_and_skip_zero(spark):
     assert sorted(r["k"] for r in fl.peaks(df).collect()) == ["a", "b"]
     zero = spark.createDataFrame([("a", 0), ("b", 0)], "k string, n long")
     assert fl.peaks(zero).count() == 0
+
+
+SELECTIONS = [
+    (fl.linked_totals, {}), (fl.linked_totals, {"months": ["July"], "weathers": ["Rainy", "Clear"]}),
+    (fl.borough_density, {"vehicles": ["Taxi"]}), (fl.borough_density, {"selected_boroughs": ["Bronx"]}),
+    (fl.calendar_totals, {}), (fl.calendar_totals, {"weathers": ["Clear"], "months": ["June", "July"]}),
+    (fl.calendar_totals, {"boroughs": ["Queens"], "weekdays": ["Fri", "Sat"]}),
+    (fl.hourly_series, {}), (fl.hourly_series, {"weekdays": [], "vehicles": ["Ambulance"]}),
+    (fl.peak_place_hour, {"weekdays": []}), (fl.leaders_at_hour, {"hours": [8, 9], "months": ["August"]}),
+    (fl.hourly_ties, {"weekdays": ["Mon", "Tue"]}), (fl.factor_risk, {}), (fl.factor_risk, {"weathers": ["Cloudy"]}),
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def facts_and_cubes(spark, request):
+    d = data_dir(request.param)
+    boroughs = Tables(spark, d).borough_shapes
+    return fl.write_fleet_facts(spark, d), fl.write_fleet_cubes(spark, d, keep_missing=True), boroughs
+
+
+@pytest.mark.parametrize("report,selection", SELECTIONS)
+def test_reports_from_the_pre_aggregates(facts_and_cubes, report, selection):
+    facts, cubes, boroughs = facts_and_cubes
+    assert facts.where("borough IS NULL").count() > 0
+    tables = [boroughs] if report is fl.borough_density else []
+    expected = report(facts, *tables, **selection)
+    assert_same(fl.report_from_cubes(report, cubes, *tables, **selection).toPandas(), expected.toPandas())
+
+
+def test_the_coarsest_grain_answers():
+    assert [fl.coarsest_grain(f) for f in ({"month"}, {"borough"}, {"day"}, {"hour"}, {"factor_raw", "month"})] == [
+        "g1", "g2", "g3", "g4", "g5"]
+    with pytest.raises(ValueError, match="hour"):
+        fl.coarsest_grain({"hour", "factor_raw"})
