@@ -34,14 +34,14 @@ UNDETERMINED = "und"
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Whether each code point of the basic plane is a letter; the last entry stands for all others."""
-    return np.array([chr(c).isalpha() for c in range(0xFFFF)] + [True])
+    """Whether each code point is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool)
 
 
 def trigram_counts(text: str | None) -> np.ndarray | None:
     """Hashed counts of the letter trigrams of a whole text, None without a letter."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    letter = _letters()[np.minimum(codes, 0xFFFF)]
+    letter = _letters()[codes]
     if not letter.any():
         return None
     codes = np.concatenate([[0], np.where(letter, codes, 0), [0]]).astype(np.uint32)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CONTAINMENT = 0.9
+PIECE = 8  # words of a line in which a notice may begin; it goes on for as many words as its template has
 
 # Words of a phrase and its label.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -111,13 +112,17 @@ def match_templates(docs: DataFrame, templates: Mapping[str, str], containment:
         [(t.label, list(t.ranks), t.needed, t.n_words, rank, i) for t in ordered for i, rank in enumerate(t.prefix)],
         "label string, ranks array<int>, needed int, n_words int, rank int, place int")
 
-    # Every word as its rank, or -1 outside the templates; lines without words drop out.
+    # Every word as its rank, or -1 outside the templates.  Lines are cut into pieces of few words, so that
+    # words far apart in a long line never make a notice; lines without words drop out.
     rank_of = F.array(*map(F.lit, order))
     ranks = lambda line: F.transform(words_of(line), lambda w: F.array_position(rank_of, w).cast("int") - 1)
     lines = (docs.filter(_mentions(F.col(text), prefix_words) & F.col(text).rlike(_whole_words(prefix_words)))
              .select(F.col(doc_id).alias("doc_id"), F.filter(
                  F.transform(F.split(F.col(text), "\n"), lambda line, i: F.struct(i.alias("line"), ranks(line).alias("own"))),
-                 lambda line: F.size(line.own) > 0).alias("lines")))
+                 lambda line: F.size(line.own) > 0).alias("whole"))
+             .select("doc_id", F.flatten(F.transform("whole", lambda line: F.transform(
+                 F.sequence(F.lit(1), F.size(line.own), F.lit(PIECE)),
+                 lambda at: F.struct(line.line.alias("line"), F.slice(line.own, at, PIECE).alias("own"))))).alias("lines")))
     # A notice that begins in a line has at most this many words after it, on as many lines.
     longest = max(t.n_words for t in ordered) - 1
     starts = lines.select("doc_id", "lines", F.transform(

@@ -108,7 +108,10 @@ def nearby_terms(text: str, spans: list[Span]) -> Iterator[tuple[str, str | None
         entity = entity_name(text, span)
         yield entity, None, None
         # 30 characters per word bound the text that is searched around one entity.
-        low, high = max(0, start - 30 * NEARBY_WORDS), end + 30 * NEARBY_WORDS
+        low, high = max(0, start - 30 * NEARBY_WORDS), min(len(text), end + 30 * NEARBY_WORDS)
+        # Words that the bound would cut are taken whole, up to as many characters again.
+        low = next((i for i in range(low, max(0, low - 30 * NEARBY_WORDS), -1) if not text[i - 1].isalnum()), low)
+        high = next((i for i in range(high, min(len(text), high + 30 * NEARBY_WORDS)) if not text[i].isalnum()), high)
         around = [*list(words_outside(text, spans, low, start))[-NEARBY_WORDS:],
                   *list(words_outside(text, spans, end, high))[:NEARBY_WORDS]]
         words = ["", *(m[0].lower() for m in around), ""]
@@ -162,7 +165,7 @@ def disclosing_terms(docs: DataFrame, terms: DataFrame, text: str = "text", disc
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
-    """``docs`` without the text, plus ``entities`` and ``spans`` (entities and disclosing terms).
+    """``docs`` without the text, plus ``entities`` and ``spans`` (entities and disclosing terms), replacing such columns.
 
     Both are arrays of ``kind`` (index in ``KINDS``), ``start`` and ``end``, in order of start and kind.
     """
@@ -183,9 +186,21 @@ def find_personal_data(docs: DataFrame, text: str = "text", disclosure: float =
             rows.append([[dict(zip(("kind", "start", "end"), s)) for s in part] for part in (entities, spans)])
         return pd.DataFrame(rows, columns=["entities", "spans"])
 
-    return (docs.withColumn("_text_id", _text_id(text)).join(broadcast_if_small(disclosed), "_text_id", "left")
-            .withColumn("_found", mark(F.col(text), F.col("_terms"))).drop(text, "_text_id", "_terms")
-            .select("*", "_found.*").drop("_found"))
+    kept = [c for c in docs.columns if c not in (text, "entities", "spans")]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept] or [F.lit(None).alias("none")]).alias("row"),
+                       F.col(text).alias("text"), _text_id(text).alias("_text_id"))
+    return (rows.join(broadcast_if_small(disclosed), "_text_id", "left")
+            .select("row", mark("text", "_terms").alias("found"))
+            .select(*[F.col(f"row.`{c}`") for c in kept], "found.*"))
+
+
+def remove_personal_data(docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
+    """``docs`` with sanitised texts: entities generalised to their kind, disclosing terms removed."""
+    clean = F.pandas_udf(lambda texts, spans: pd.Series([sanitize(t, s) for t, s in zip(texts, spans)], dtype=object), "string")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text).alias("text"))
+    found = find_personal_data(rows.withColumn("body", F.col("text")), "body", disclosure)
+    return (found.select("row", clean("text", "spans").alias("clean"))
+            .select(*[F.col("clean").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns]))
 
 
 def sanitize(text: str | None, spans) -> str | None:

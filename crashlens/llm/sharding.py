@@ -7,7 +7,8 @@ that is cut into shards of equal row counts (they differ by one at most), so
 a bucket touches few shards and no third shuffle is needed.
 
 Defined cases: null texts have no bytes; rows with equal keys share a bucket,
-so the key should be a row id; an empty table gives empty shards.
+so the key should be a row id; an empty table gives empty shards; columns named
+``shard`` and ``slot`` are replaced.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashlens.llm.columns import unused_name
 from crashlens.session import new_output_path
 
 BUCKET_BYTES = 24 << 20
@@ -37,21 +39,23 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, key: str = "doc_id",
     Adds ``shard`` (0 to ``n_shards`` - 1) and ``slot``, the gapless position
     in the shard.  The same rows and seed give the same order again.
     """
+    docs = docs.drop("shard", "slot")
+    in_bucket, before_it = unused_name(docs, "bucket"), unused_name(docs, "offset")
     total = docs.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes(text)).alias("bytes")).first()
     n_rows, n_buckets = total["n"], max(1, -(-(total["bytes"] or 0) // bucket_bytes))
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(n_buckets)).cast("int")
 
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (docs.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
-               .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    before = Window.orderBy(in_bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (docs.groupBy(bucket.alias(in_bucket)).agg(F.count(F.lit(1)).alias("n"))
+               .select(in_bucket, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(before_it)))
 
     schema = T.StructType([*docs.schema.fields, T.StructField("shard", T.IntegerType()),
                            T.StructField("slot", T.LongType())])
     starts = np.array([s * n_rows // n_shards for s in range(n_shards + 1)], dtype=np.int64)
 
     def shuffle_bucket(rows: pa.Table) -> pa.Table:
-        number, offset = rows["_bucket"][0].as_py(), rows["_offset"][0].as_py()
-        rows = rows.drop_columns(["_bucket", "_offset"])
+        number, offset = rows[in_bucket][0].as_py(), rows[before_it][0].as_py()
+        rows = rows.drop_columns([in_bucket, before_it])
         # A fixed order first, so that a task that is run again gives the same shuffle.
         rows = rows.take(pc.sort_indices(rows.select([key]), sort_keys=[(key, "ascending")]))
         order = np.arange(len(rows))
@@ -62,8 +66,8 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, key: str = "doc_id",
                 .append_column("shard", pa.array(shard.astype(np.int32)))
                 .append_column("slot", pa.array(at - starts[shard])))
 
-    shuffled = (docs.withColumn("_bucket", bucket).join(offsets, "_bucket")
-                .groupBy("_bucket").applyInArrow(shuffle_bucket, schema))
+    shuffled = (docs.withColumn(in_bucket, bucket).join(offsets, in_bucket)
+                .groupBy(in_bucket).applyInArrow(shuffle_bucket, schema))
     shuffled.write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)
 

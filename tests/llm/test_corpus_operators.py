@@ -254,3 +254,50 @@ def test_near_copies_are_judged_by_runs_of_five_words(spark):
     rows = [(1, " ".join(words)), (2, " ".join([*words[:25], "other", *words[26:]])), (3, " ".join(words[::-1]))]
     kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
+def test_words_far_apart_in_one_line_are_no_notice(spark):
+    apart = " filler".join(f"{'  word' * 100} {w}" for w in "released under the mit license".split())
+    near = "word " * 300 + "Released under the MIT License" + " word" * 300
+    out = license_scan.scan_licenses(spark.createDataFrame([(1, apart), (2, near)], "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: (r["labels"], r["score"]) for r in out} == {1: ("", 0.0), 2: ("mit", 1.0)}
+
+
+def test_emoji_are_no_letters():
+    assert language_id.trigram_counts("🎉🎉 👍🏽 123") is None
+    assert language_id.trigram_counts("𐐷") is not None and language_id.trigram_counts("字🎉") is not None
+
+
+def _clashing(spark, names):
+    """Made-up rows whose extra columns are called like those that an operator uses."""
+    rows = spark.createDataFrame([(1, LONG, "a"), (2, LONG, "b"), (3, "write to z@mail.example", None)],
+                                 "doc_id bigint, text string, source string")
+    return rows.withColumns({name: F.lit(f"own {name}") for name in names})
+
+
+def test_extra_columns_keep_their_values(spark):
+    shards = _clashing(spark, ["shard", "slot", "bucket", "offset", "_bucket", "n"])
+    out = sharding.write_shards(shards, new_output_path(spark, "shards"), n_shards=2)
+    assert {(r["bucket"], r["offset"], r["_bucket"], r["n"]) for r in out.collect()} == {
+        ("own bucket", "own offset", "own _bucket", "own n")}
+    private = _clashing(spark, ["entities", "spans", "row", "_text_id", "found"])
+    assert {(r["row"], r["_text_id"], r["found"], len(r["entities"])) for r in
+            personal_data.find_personal_data(private).collect()} == {("own row", "own _text_id", "own found", n) for n in (0, 1)}
+    clean = personal_data.remove_personal_data(private)
+    assert clean.columns == private.columns
+    assert {r["doc_id"]: (r["text"], r["spans"]) for r in clean.collect()}[3] == ("  [email]", "own spans")
+    runs = _clashing(spark, ["_runs", "_id", "_body", "_cut", "body"])
+    assert {(r["_runs"], r["_id"], r["_body"], r["_cut"]) for r in line_runs.drop_repeated_runs(runs).collect()} == {
+        ("own _runs", "own _id", "own _body", "own _cut")}
+
+
+def test_the_pipeline_keeps_columns_and_empty_tables(spark):
+    docs = _clashing(spark, ["target", "copies", "n_words", "size", "row", "found", "source_size"])
+    for stage in (corpus_pipeline.mix_to_targets, corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns and stage(spark, docs.limit(0), "").count() == 0
+        assert {(r["target"], r["copies"], r["n_words"]) for r in out.collect()} == {("own target", "own copies", "own n_words")}
+    labelled = docs.withColumn("lang", F.lit("xa"))
+    kept = corpus_pipeline.keep_known_languages(spark, labelled, "")
+    assert kept.columns == labelled.columns and {r["found"] for r in kept.collect()} == {"own found"}
+    assert corpus_pipeline.keep_known_languages(spark, labelled.limit(0), "").count() == 0
