@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.memory import release_memory
 from crashlens.session import materialize
 
 BUCKETS = 1 << 13
@@ -111,7 +112,8 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: s
     def counted(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: None if (c := trigram_counts(t)) is None else c.astype(np.uint16).tobytes())
 
-    sample = materialize(texts.select("lang", counted("text").alias("counts")).filter("counts IS NOT NULL"))
+    # Filtered only once it is written: before, Spark would count all texts to filter them ahead of the join.
+    sample = materialize(texts.select("lang", counted("text").alias("counts"))).filter("counts IS NOT NULL")
 
     def vectors(rows: pd.DataFrame) -> np.ndarray:
         return np.stack([np.frombuffer(c, np.uint16) for c in rows["counts"]]).astype(np.float32)
@@ -144,7 +146,9 @@ def predict(docs: DataFrame, model: CentroidModel, text: str = "text") -> Column
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def classify(texts: pd.Series) -> pd.DataFrame:
-        return shared.value.predict(texts)
+        found = shared.value.predict(texts)
+        release_memory()
+        return found
 
     return classify(F.col(text))
 

@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+from crashlens.llm.memory import release_memory
+
 MARK = "▁"
 KEPT_RESULTS = 250_000  # times two: words, and as many pairs of pieces, that a worker remembers
 KEPT_LENGTH = 64  # longer words are solved anew each time
@@ -233,6 +235,7 @@ def _with_model(docs: DataFrame, model_path: str, added: T.StructField, convert)
                 part = batch.slice(start, 500)
                 yield pa.RecordBatch.from_arrays([*[part[c] for c in columns], convert(transducer, part)],
                                                  names=[*columns, added.name])
+            release_memory()
 
     return docs.mapInArrow(run, schema)
 
