@@ -71,10 +71,11 @@ def on_boundary(edges: Column, px: Column, py: Column) -> Column:
     return F.exists(edges, touches)
 
 
-def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
+def strictly_inside(edges: Column, px: Column, py: Column, more_crossings: Column | int = 0) -> Column:
     """Even-odd containment over a polygon's rings, boundary excluded.
 
     Holes flip the parity back, so a point in a hole is outside; ring
-    direction plays no part.
+    direction plays no part.  ``more_crossings`` adds those with edges that
+    are not listed.
     """
-    return ((crossings(edges, px, py) % 2) == 1) & ~on_boundary(edges, px, py)
+    return (((crossings(edges, px, py) + more_crossings) % 2) == 1) & ~on_boundary(edges, px, py)

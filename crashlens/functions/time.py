@@ -28,6 +28,14 @@ def parse_us_date_time(date_text: Column, time_text: Column) -> Column:
         _part(time_text, tpat, 1), _part(time_text, tpat, 2), F.lit(0))
 
 
+def parse_us_hour(date_text: Column, time_text: Column) -> Column:
+    """The wall-clock hour of ``MM/dd/yyyy`` plus ``H:mm``; NULL if either is invalid, the minute included."""
+    dpat, tpat = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s*$", r"^\s*(\d{1,2}):[0-5]\d\s*$"
+    return F.try_make_timestamp_ntz(
+        _part(date_text, dpat, 3), _part(date_text, dpat, 1), _part(date_text, dpat, 2),
+        _part(time_text, tpat, 1), F.lit(0), F.lit(0))
+
+
 def parse_iso_minute(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm`` as a wall-clock ``timestamp_ntz``; NULL if invalid."""
     pat = r"^\s*(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{2})(?::(\d{2}))?\s*$"

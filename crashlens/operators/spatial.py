@@ -1,12 +1,10 @@
 """Distributed point-in-polygon assignment and polygon metrics.
 
 Assignment never pairs every point with every polygon.  Polygon edges are
-cut into a grid: for each cell a polygon's bounding box covers, the cell
-keeps only the edges that cross its horizontal band and reach its right
-side, which are exactly the edges a rightward ray from a point in the cell
-can cross or touch.  Cells whose list comes out empty cannot contain the
-polygon and are dropped.  Points then find their cell with an equi-join and
-run the even-odd test on a handful of edges.
+cut into a grid: a cell keeps the edges that pass through it, and of those to
+its right no more than the even-odd rule needs.  Cells without either cannot
+contain the polygon and are absent.  Points then find their cell with an
+equi-join and run the even-odd test on a handful of edges.
 
 The index depends only on the polygons.  It is broadcast when an upper
 bound on its size, computed from the polygons, is small, so the point rows
@@ -65,48 +63,68 @@ def choose_grid(parts: DataFrame, cells_per_side: int = 64) -> Grid:
     return Grid(float(r["a"]), float(r["b"]), float(size))
 
 
+def _banded_edges(parts: DataFrame, grid: Grid) -> DataFrame:
+    """Every edge once per grid row that it reaches, with its first and last cell there."""
+    eps = grid.size * 1e-6
+    edges = parts.select("region_pos", "part", F.explode("edges").alias("edge"))
+    low = grid.cell(F.least("edge.x1", "edge.x2") - eps, F.least("edge.y1", "edge.y2") - eps)
+    high = grid.cell(F.greatest("edge.x1", "edge.x2") + eps, F.greatest("edge.y1", "edge.y2") + eps)
+    return edges.select("region_pos", "part", "edge", low[0].alias("first"), high[0].alias("last"),
+                        F.explode(F.sequence(low[1], high[1])).alias("cy"))
+
+
 def region_index(regions: DataFrame, pos: str, grid: Grid | None = None,
                  cells_per_side: int = 64) -> tuple[DataFrame, Grid]:
     """Grid index: one row per cell with its candidate polygon parts.
 
-    Each candidate carries the edges that matter for points in that cell;
-    candidates are sorted by region position so the first hit wins.
+    A candidate has the edges that pass through the cell.  Of the edges right
+    of the cell only their ends count for the even-odd rule, and ends that
+    two of them share cancel out.  What is left are a few ``turns``: heights
+    below which being inside and outside swap.  So a cell deep inside a
+    polygon holds no edge at all, however detailed the outline is.
+    Candidates are sorted by region position so the first hit wins.
     """
     parts = region_parts(regions, pos)
     grid = grid or choose_grid(parts, cells_per_side)
     eps = grid.size * 1e-6
-    cx0, cy0 = grid.cell(F.col("min_x"), F.col("min_y"))
-    cx1, cy1 = grid.cell(F.col("max_x"), F.col("max_y"))
-    cells = parts.select("region_pos", "part", "edges",
-                         F.explode(F.sequence(cx0, cx1)).alias("cx"),
-                         F.sequence(cy0, cy1).alias("cys"))
-    cells = cells.select("region_pos", "part", "edges", "cx", F.explode("cys").alias("cy"))
-    band_lo = F.lit(grid.y0) + F.col("cy") * F.lit(grid.size) - eps
-    band_hi = F.lit(grid.y0) + (F.col("cy") + 1) * F.lit(grid.size) + eps
-    cell_lo = F.lit(grid.x0) + F.col("cx") * F.lit(grid.size) - eps
-    near = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= band_lo)
-                    & (F.least(e["y1"], e["y2"]) <= band_hi)
-                    & (F.greatest(e["x1"], e["x2"]) >= cell_lo))
-    cells = cells.select("cx", "cy", "region_pos", "part", near.alias("edges")) \
-                 .where(F.size("edges") > 0)
-    index = cells.groupBy("cx", "cy").agg(
-        F.sort_array(F.collect_list(F.struct("region_pos", "part", "edges"))).alias("cands"))
+    banded = _banded_edges(parts, grid)
+    keys = ["cx", "cy", "region_pos", "part"]
+    near = banded.select(F.explode(F.sequence("first", "last")).alias("cx"), *keys[1:], "edge",
+                         F.lit(None).cast("double").alias("turn"))
+    # Half the margin by which edges enter a row, so that both edges of every end counted are there.
+    bottom = F.lit(grid.y0) + F.col("cy") * F.lit(grid.size) - eps / 2
+    top = F.lit(grid.y0) + (F.col("cy") + 1) * F.lit(grid.size) + eps / 2
+    ends = (banded.select("region_pos", "part", "cy", "first", F.explode(F.array("edge.y1", "edge.y2")).alias("y"))
+            .where(F.col("y") >= bottom)
+            .withColumn("turn", F.when(F.col("y") > top, float("inf")).otherwise(F.col("y")))
+            .groupBy("region_pos", "part", "cy", "turn")
+            .agg(F.sort_array(F.collect_list("first"), asc=False).alias("firsts")))
+    # An edge lies right of all cells before its first.  Outlines are closed, so ends come in pairs,
+    # and only between the first cells of a pair does one of them count alone.
+    alone = F.flatten(F.transform(F.sequence(F.lit(0), F.greatest(F.size("firsts") - 2, F.lit(0)), F.lit(2)), lambda i: F.when(
+        F.get("firsts", i) > F.get("firsts", i + 1), F.sequence(F.get("firsts", i + 1), F.get("firsts", i) - 1))
+        .otherwise(F.array().cast("array<bigint>"))))
+    turns = ends.select(F.explode(alone).alias("cx"), *keys[1:], F.lit(None).cast(near.schema["edge"].dataType).alias("edge"), "turn")
+    index = (near.unionByName(turns).repartition("cx", "cy").groupBy(*keys)
+             .agg(F.collect_list("edge").alias("edges"), F.collect_list("turn").alias("turns"))
+             .groupBy("cx", "cy")
+             .agg(F.sort_array(F.collect_list(F.struct("region_pos", "part", "edges", "turns"))).alias("cands")))
     return index, grid
 
 
 def index_size_bound(regions: DataFrame, pos: str, grid: Grid) -> int:
-    """Upper bound on the edges the grid index holds, from the polygons alone.
+    """Upper bound on the edges and turns that the grid index holds, from the polygons alone.
 
-    A part enters at most the cells of its bounding box, each with at most
-    all of its edges; one small aggregation over the polygons, so the index
-    itself is built only once, inside the broadcast.
+    One small aggregation over the polygons, so the index itself is built only
+    once, inside the broadcast.
     """
     parts = region_parts(regions, pos)
+    passed = _banded_edges(parts, grid).agg(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0
     cx0, cy0 = grid.cell(F.col("min_x"), F.col("min_y"))
     cx1, cy1 = grid.cell(F.col("max_x"), F.col("max_y"))
-    cells = (cx1 - cx0 + 1) * (cy1 - cy0 + 1)
-    total = parts.agg(F.coalesce(F.sum(cells * F.size("edges")), F.lit(0))).first()[0]
-    return int(total)
+    covered = parts.agg(F.sum((cx1 - cx0 + 2) * (cy1 - cy0 + 2))).first()[0] or 0
+    # Two edges that meet have first cells no further apart than the longer one reaches.
+    return int(3 * passed + covered)
 
 
 def assign_region(points: DataFrame, regions: DataFrame, lon: str = "lon", lat: str = "lat",
@@ -125,7 +143,7 @@ def assign_region(points: DataFrame, regions: DataFrame, lon: str = "lon", lat:
     joined = keyed.join(index.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy"),
                         ["_cx", "_cy"], "left")
     px, py = F.col(lon), F.col(lat)
-    hits = F.filter("cands", lambda c: strictly_inside(c["edges"], px, py))
+    hits = F.filter("cands", lambda c: strictly_inside(c["edges"], px, py, F.size(F.filter(c["turns"], lambda y: y > py))))
     found = F.when(px.isNotNull() & py.isNotNull(), F.array_min(F.transform(hits, lambda c: c["region_pos"])))
     return joined.withColumn(out, found).drop("_cx", "_cy", "cands")
 

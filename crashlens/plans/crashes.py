@@ -48,7 +48,7 @@ def clean_crash_reports(raw: DataFrame, vehicle_codes: DataFrame, factor_codes:
         "collision_id", "received_at")
     rows = latest.select(
         "collision_id",
-        tf.floor_hour(tf.parse_us_date_time(F.col("crash_date"), F.col("crash_time"))).alias("ts"),
+        tf.parse_us_hour(F.col("crash_date"), F.col("crash_time")).alias("ts"),
         "borough",
         within(F.col("latitude"), *lat_range).alias("lat"),
         within(F.col("longitude"), *lon_range).alias("lon"),

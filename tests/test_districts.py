@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from crashlens.operators.spatial import assign_region, polygon_metrics
@@ -89,3 +90,32 @@ def test_core_tables_feed_the_reports(spark, tmp_path_factory):
         tables["fleet_facts"].where("month IS NOT NULL AND vehicle IS NOT NULL AND weather IS NOT NULL").count()
     assert sorted(map(tuple, fl.hourly_ties(tables["fleet_facts"]).collect())) == \
         sorted(map(tuple, fl.run_hourly_ties(spark, d).collect()))
+
+
+def _crossings(ring, x, y):
+    (x1, y1), (x2, y2) = ring[:-1].T, ring[1:].T
+    over = (y1 > y) != (y2 > y)
+    return int((x < (x2 - x1)[over] * (y - y1[over]) / (y2 - y1)[over] + x1[over]).sum())
+
+
+def test_detailed_outlines_are_still_broadcast(spark):
+    """Two made-up outlines with 100,000 vertices each, one with a hole, against the plain even-odd rule."""
+    angle = np.linspace(0, 2 * np.pi, 100_001)[:-1]
+    rng = np.random.default_rng(8)
+
+    def ring(x, y, size, rough):
+        radius = size * (1 + rough * np.sin(37 * angle) + 0.001 * rng.normal(size=len(angle)))
+        points = np.stack([x + radius * np.cos(angle), y + radius * np.sin(angle)], axis=1)
+        return np.vstack([points, points[:1]])
+
+    outlines = [[ring(0, 0, 1, 0.3), ring(0.1, 0, 0.3, 0.1)], [ring(1.5, 0.5, 0.8, 0.2)]]
+    regions = spark.createDataFrame([(i, [[r.tolist() for r in rings]]) for i, rings in enumerate(outlines)],
+                                    "district_pos bigint, geometry array<array<array<array<double>>>>")
+    points = rng.uniform(-1.5, 2.5, size=(2000, 2))
+    table = spark.createDataFrame([(i, *p) for i, p in enumerate(points.tolist())], "id int, lon double, lat double")
+    out = assign_region(table, regions)
+    assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
+    found = {r["id"]: r["district_pos"] for r in out.collect()}
+    for i, (x, y) in enumerate(points):
+        inside = [sum(_crossings(r, x, y) for r in rings) % 2 for rings in outlines]
+        assert found[i] == next((n for n, odd in enumerate(inside) if odd), None)
