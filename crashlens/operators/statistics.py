@@ -3,9 +3,9 @@
 Most statistics here take a long frame: one row per (group keys, value).
 Grouping by the keys lets Spark spread measures and populations over tasks,
 and every aggregate is a built-in one with partial aggregation.  Exact
-quantiles use ``percentile``, whose buffer is a value->count map, so memory
-grows with distinct values rather than rows; ``percentile_approx`` is the
-bounded-memory alternative for very long series.
+quantiles and ranks count the smaller values of every value: values are dealt
+out by range, so that each task counts its own range and adds what the ranges
+before it hold.  No task keeps all values of a group, however many differ.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.operators.joins import broadcast_if_small
+from crashlens.session import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -74,29 +77,73 @@ def pearson_pairs(df: DataFrame, cols: Sequence[str], ordered_pairs: bool = True
     return out
 
 
+def running_counts(values: DataFrame, by: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """Each distinct ``value`` per group with its count ``n`` and the count ``before`` it of smaller ones.
+
+    ``weight`` names a column that says how often a row counts.  Missing
+    values are left out; the keys ``by`` must not be NULL.
+    """
+    n = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = values.where(F.col(value).isNotNull()).groupBy(*by, value).agg(n.cast("bigint").alias("n"))
+    ranged = materialize(counts.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*by, "_range").agg(F.sum("n").alias("_size"))
+               .select(*by, "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset")))
+    smaller = Window.partitionBy(*by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.join(broadcast_if_small(offsets), [*by, "_range"])
+            .select(*by, value, "n", (F.col("_offset") + F.coalesce(F.sum("n").over(smaller), F.lit(0))).alias("before")))
+
+
+def exact_quantiles(values: DataFrame, by: Sequence[str], value: str = "value", weight: str | None = None,
+                    shares: Sequence[float] = QUARTILES) -> DataFrame:
+    """Total count ``n`` and ``quantiles`` per group, interpolated linearly at 0-based position p*(n-1).
+
+    Groups without any value are absent.
+    """
+    placed = running_counts(values, by, value, weight)
+    totals = placed.groupBy(*by).agg(F.sum("n").alias("_total"))
+    placed = placed.join(broadcast_if_small(totals), list(by))
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("before") <= place) & (place < F.col("before") + F.col("n")), F.col(value)))
+
+    places = [F.lit(float(p)) * (F.col("_total") - 1) for p in shares]
+    found = placed.groupBy(*by, "_total").agg(
+        *[at(f(place)).alias(f"_{name}{i}") for i, place in enumerate(places) for name, f in (("low", F.floor), ("high", F.ceil))])
+    quantiles = [F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * (place - F.floor(place))
+                 for i, place in enumerate(places)]
+    return found.select(*by, F.col("_total").alias("n"), F.array(*quantiles).alias("quantiles"))
+
+
 def spearman_pairs(df: DataFrame, cols: Sequence[str], row_id: str) -> DataFrame:
     """Spearman correlation of each ordered pair, diagonal included.
 
     Ranks are taken over the rows where both values are present, ties share
-    their average rank.  The pairs are laid out long and ranked with windows
-    partitioned by pair, so different pairs rank in parallel; within a pair
-    the ranking covers that pair's complete rows.
+    their average rank.  Rows are counted per pair of values first, and ranks
+    come from the running counts of either side.
     """
     upper = _pairs(cols, ordered=False, diagonal=False) + [(c, c) for c in cols]
     entries = [F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
                         F.col(x).cast("double").alias("xv"), F.col(y).cast("double").alias("yv"))
                for x, y in upper]
-    long = (df.select(row_id, F.explode(F.array(*entries)).alias("p"))
-              .select(row_id, "p.*")
-              .where(F.col("xv").isNotNull() & F.col("yv").isNotNull()))
-
-    def avg_rank(v: str) -> Column:
-        first = F.rank().over(Window.partitionBy("x", "y").orderBy(v))
-        ties = F.count(F.lit(1)).over(Window.partitionBy("x", "y", v))
-        return first + (ties - 1) / 2.0
-
-    ranked = long.select("x", "y", avg_rank("xv").alias("rx"), avg_rank("yv").alias("ry"))
-    half = ranked.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), pearson(F.col("rx"), F.col("ry")).alias("value"))
+    cells = (df.select(row_id, F.explode(F.array(*entries)).alias("p")).select("p.*")
+             .where(F.col("xv").isNotNull() & F.col("yv").isNotNull())
+             .groupBy("x", "y", "xv", "yv").agg(F.count(F.lit(1)).alias("w")))
+    cells = materialize(cells)
+    sides = cells.select("x", "y", "w", F.explode(F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(side).alias("v")) for side in ("xv", "yv")])).alias("s")).select("x", "y", "w", "s.*")
+    ranks = materialize(running_counts(sides, ["x", "y", "side"], "v", "w").select(
+        "x", "y", "side", "v", (F.col("before") + (F.col("n") + 1) / 2.0).alias("rank")))
+    for side in ("xv", "yv"):
+        own = ranks.where(F.col("side") == side).select("x", "y", F.col("v").alias(side), F.col("rank").alias(f"r{side}"))
+        cells = cells.join(broadcast_if_small(own), ["x", "y", side])
+    # Ranks average (n + 1) / 2, whatever the ties.
+    totals = cells.groupBy("x", "y").agg(F.sum("w").alias("n"))
+    off = {side: F.col(f"r{side}") - (F.col("n") + 1) / 2.0 for side in ("xv", "yv")}
+    sums = (cells.join(broadcast_if_small(totals), ["x", "y"]).groupBy("x", "y", "n").agg(
+        *[F.sum(F.col("w") * off[a] * off[b]).alias(name) for name, a, b in (
+            ("_xy", "xv", "yv"), ("_xx", "xv", "xv"), ("_yy", "yv", "yv"))]))
+    half = sums.select("x", "y", "n", F.try_divide(F.col("_xy"), F.sqrt(F.col("_xx")) * F.sqrt(F.col("_yy"))).alias("value"))
     mirrored = half.where(F.col("x") != F.col("y")).select(
         F.col("y").alias("x"), F.col("x").alias("y"), "n", "value")
     out = half.unionByName(mirrored)
@@ -109,9 +156,10 @@ def describe_long(long: DataFrame, by: Sequence[str], value: str = "value") -> D
     Quartile p interpolates linearly at 0-based position p*(n-1).
     """
     v = F.col(value)
-    out = long.groupBy(*by).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"),
-        F.min(v).alias("min"), F.percentile(v, list(QUARTILES)).alias("_q"), F.max(v).alias("max"))
+    out = long.groupBy(*by).agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"),
+                                F.min(v).alias("min"), F.max(v).alias("max"))
+    quartiles = exact_quantiles(long, by, value).select(*by, F.col("quantiles").alias("_q"))
+    out = out.join(broadcast_if_small(quartiles), list(by), "left")
     return out.select(*by, "n", "mean", "sd", "min",
                       F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"),
                       F.get("_q", 2).alias("q3"), "max")
@@ -125,10 +173,10 @@ def quartiles_long(long: DataFrame, by: Sequence[str], value: str = "value",
     ``n / accuracy`` of the exact position (Greenwald-Khanna summary), in
     memory bounded by the accuracy rather than the data.
     """
-    v = F.col(value)
-    q = (F.percentile(v, list(QUARTILES)) if accuracy is None
-         else F.percentile_approx(v, list(QUARTILES), accuracy))
-    out = long.groupBy(*by).agg(F.count(v).alias("n"), q.alias("_q"))
+    if accuracy is None:
+        out = exact_quantiles(long, by, value).withColumnRenamed("quantiles", "_q")
+    else:
+        out = long.groupBy(*by).agg(F.count(value).alias("n"), F.percentile_approx(value, list(QUARTILES), accuracy).alias("_q"))
     return out.select(*by, "n", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"),
                       F.get("_q", 2).alias("q3"))
 

@@ -159,8 +159,7 @@ def run_describe_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_quartiles(pop: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact weighted quartiles (and n = total weight) per group."""
-    out = pop.groupBy(*by).agg(F.sum("w").alias("n"),
-                               F.percentile(F.col("value"), list(st.QUARTILES), F.col("w")).alias("_q"))
+    out = st.exact_quantiles(pop, by, weight="w").withColumnRenamed("quantiles", "_q")
     return out.select(*by, "n", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"),
                       F.get("_q", 2).alias("q3"))
 

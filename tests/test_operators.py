@@ -41,6 +41,16 @@ def test_describe_and_quartiles(spark):
     assert (r["q1"], r["median"], r["q3"]) == (1.75, 3.0, 5.0)
 
 
+def test_exact_quantiles_equal_percentile(spark):
+    """Many different values, one of them in a third of all rows, over several ranges."""
+    rows = spark.range(6000).selectExpr("id % 3 AS g", "IF(id % 9 < 3, 50.0D, hash(id) % 100000 / 7.0D) AS value", "id % 4 AS w")
+    expected = rows.groupBy("g").agg(F.sum("w").alias("n"), F.percentile("value", [0.1, 0.5, 0.999], F.col("w")).alias("q"))
+    found = st.exact_quantiles(rows, ["g"], weight="w", shares=[0.1, 0.5, 0.999])
+    for a, b in zip(found.orderBy("g").collect(), expected.orderBy("g").collect(), strict=True):
+        assert (a["g"], a["n"]) == (b["g"], b["n"]) and a["quantiles"] == pytest.approx(b["q"])
+    assert st.exact_quantiles(rows.limit(0), ["g"]).count() == 0
+
+
 def test_pearson_pairs_skip_missing_and_constant(spark):
     df = spark.createDataFrame([(1.0, 1.0, 5.0), (2.0, 3.0, 5.0), (3.0, 2.0, 5.0), (None, 9.0, 5.0)],
                                "a double, b double, c double")
