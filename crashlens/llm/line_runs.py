@@ -116,15 +116,16 @@ def drop_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                             columns=["text", "removed"])
 
     runs = repeated_runs(docs, doc_id, text, min_words).select(
-        F.col("doc_id").alias("_id"), F.col("body").alias("_body"), F.col("runs").alias("_runs"))
+        F.col("doc_id").alias("run_id"), F.col("body").alias("run_body"), "runs")
     kept = [c for c in docs.columns if c != "lines_removed"]
-    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_body"))
-    joined = (docs.select(*[F.col(f"`{c}`") for c in kept]).join(runs, same, "left")
-              .withColumn("_cut", F.when(F.col("_runs").isNotNull(), cut(F.col(text), F.col("_runs")))))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept if c != text]).alias("row"), F.col(doc_id).alias("id"),
+                       F.col(text).alias("text"), F.xxhash64(text).alias("body"))
+    same = F.col("id").eqNullSafe(F.col("run_id")) & (F.col("body") == F.col("run_body"))
+    joined = rows.join(runs, same, "left").withColumn("cut", F.when(F.col("runs").isNotNull(), cut("text", "runs")))
     return joined.select(
-        *[F.when(F.col("_runs").isNull(), F.col(text)).otherwise(F.col("_cut.text")).alias(text) if c == text
-          else F.col(f"`{c}`") for c in kept],
-        F.coalesce(F.col("_cut.removed"), F.lit(0)).alias("lines_removed"))
+        *[F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.col("cut.text")).alias(text) if c == text
+          else F.col(f"row.`{c}`") for c in kept],
+        F.coalesce("cut.removed", F.lit(0)).alias("lines_removed"))
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
