@@ -27,6 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.llm.columns import unused_name
+
 MIN_WORDS = 50
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 
@@ -115,17 +117,17 @@ def drop_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         return pd.DataFrame([(t, 0) if r is None or t is None else _without_runs(t, r) for t, r in zip(texts, runs)],
                             columns=["text", "removed"])
 
+    run_id, run_body, run_list, without = (unused_name(docs, name) for name in ("_id", "_body", "_runs", "_cut"))
     runs = repeated_runs(docs, doc_id, text, min_words).select(
-        F.col("doc_id").alias("run_id"), F.col("body").alias("run_body"), "runs")
+        F.col("doc_id").alias(run_id), F.col("body").alias(run_body), F.col("runs").alias(run_list))
     kept = [c for c in docs.columns if c != "lines_removed"]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept if c != text]).alias("row"), F.col(doc_id).alias("id"),
-                       F.col(text).alias("text"), F.xxhash64(text).alias("body"))
-    same = F.col("id").eqNullSafe(F.col("run_id")) & (F.col("body") == F.col("run_body"))
-    joined = rows.join(runs, same, "left").withColumn("cut", F.when(F.col("runs").isNotNull(), cut("text", "runs")))
+    same = F.col(doc_id).eqNullSafe(F.col(run_id)) & (F.xxhash64(text) == F.col(run_body))
+    joined = (docs.select(*[F.col(f"`{c}`") for c in kept]).join(runs, same, "left")
+              .withColumn(without, F.when(F.col(run_list).isNotNull(), cut(F.col(text), F.col(run_list)))))
     return joined.select(
-        *[F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.col("cut.text")).alias(text) if c == text
-          else F.col(f"row.`{c}`") for c in kept],
-        F.coalesce("cut.removed", F.lit(0)).alias("lines_removed"))
+        *[F.when(F.col(run_list).isNull(), F.col(text)).otherwise(F.col(f"{without}.text")).alias(text) if c == text
+          else F.col(f"`{c}`") for c in kept],
+        F.coalesce(F.col(f"{without}.removed"), F.lit(0)).alias("lines_removed"))
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
