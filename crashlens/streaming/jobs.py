@@ -1,26 +1,24 @@
 """Incremental jobs: upserts of arriving crash versions and live rollups.
 
 Crash records arrive as versions: the same collision again, later, with
-amended values.  Every job here keeps a :class:`CurrentTable` of the latest
-version per collision.  Additive rollups are kept as logs of signed deltas:
-when a collision's version changes, the old version's contribution is
-subtracted and the new one's added, so an amendment moves a collision
-between groups instead of counting it twice.
-
-Streaming jobs read the source with Structured Streaming and do their work
-in ``foreachBatch``; the query checkpoint makes Spark replay an unfinished
-micro-batch after a restart, and the table's commit log makes that replay a
-no-op when the batch had in fact been committed.
+amended values.  The jobs append them and take each collision's latest
+version on reading.  Rollups are kept as signed deltas: when a collision's
+version changes, the old version's contribution is subtracted and the new
+one's added, so an amendment moves a collision between groups instead of
+counting it twice.
+
+Streaming jobs keep their progress in the query's checkpoint, from which Spark
+repeats an unfinished micro-batch after a restart.  A repeated batch appends
+the same versions and deltas again, and such repeats drop out on reading.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crashlens.functions import time as tf
 from crashlens.functions.measures import parse_measure
@@ -29,14 +27,7 @@ from crashlens.plans.fleet import CUBE_KEYS, build_fleet_cubes, build_fleet_fact
 from crashlens.plans.weather import MEASURES
 from crashlens.session import new_output_path
 from crashlens.sources.tables import CRASH_REPORTS, STATION_READINGS, Tables
-from crashlens.streaming.current_table import CurrentTable, DeltaLog
-
-CRASH_COLUMNS = [f.name for f in CRASH_REPORTS.fields]
-
-
-def crash_table(spark: SparkSession, root: str) -> CurrentTable:
-    return CurrentTable(spark, f"{root}/current", CRASH_REPORTS, "collision_id", "received_at")
-
+from crashlens.streaming.versions import append_versions, changes, current_crashes, publish, read_appended
 
 # --------------------------------------------------------------- upserts
 
@@ -66,17 +57,18 @@ def arrival_batches(raw: DataFrame, n_batches: int) -> list[tuple[str, DataFrame
 def upsert_crash_reports(spark: SparkSession, raw: DataFrame, root: str, n_batches: int = 4) -> DataFrame:
     """Merge the records batch by batch in arrival order; return the current table.
 
-    A later run, with more records or after a failure, goes on from the latest
-    arrival in the table.  Records that arrived at that very moment are merged
-    again, which changes nothing.
+    After each batch its latest arrival is noted.  A later run, with more
+    records or after a failure, goes on from the last one noted.  Records that
+    arrived at that very moment are appended again, which changes nothing.
     """
-    table = crash_table(spark, root)
-    mark = table.high_water_mark()
+    versions, progress = f"{root}/versions", f"{root}/progress"
+    noted = read_appended(spark, progress, "received_at timestamp_ntz")
+    mark = noted.agg(F.max("received_at")).first()[0]
     fresh = raw if mark is None else raw.where(F.col("received_at") >= F.lit(mark))
-    run = uuid.uuid4().hex
-    for batch_id, batch in arrival_batches(fresh, n_batches):
-        table.merge(batch, f"{run}-{batch_id}")
-    return table.read()
+    for _, batch in arrival_batches(fresh, n_batches):
+        batch.write.mode("append").parquet(versions)
+        batch.agg(F.max("received_at").alias("received_at")).write.mode("append").parquet(progress)
+    return current_crashes(read_appended(spark, versions, CRASH_REPORTS))
 
 
 def run_upsert_crash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,27 +78,17 @@ def run_upsert_crash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- streaming
 
-def _run_stream(spark: SparkSession, source: DataFrame, handler, checkpoint: str) -> None:
-    query = (source.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
 def crash_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
     return (spark.readStream.schema(CRASH_REPORTS).option("maxFilesPerTrigger", max_files)
             .parquet(source))
 
 
 def stream_crash_ingest(spark: SparkSession, source: str, root: str) -> DataFrame:
-    """Ingest every crash-record file under ``source`` into the current table."""
-    table = crash_table(spark, root)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, f"s{batch_id:012d}")
-
-    _run_stream(spark, crash_stream(spark, source), apply, f"{root}/_checkpoint")
-    return table.read()
+    """Ingest every crash-record file under ``source``, then write the current table."""
+    versions = f"{root}/versions"
+    (crash_stream(spark, source).writeStream.format("parquet").option("path", versions)
+     .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
+    return publish(current_crashes(read_appended(spark, versions, CRASH_REPORTS)), f"{root}/current")
 
 
 def run_stream_crash_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,10 +105,22 @@ def _crash_source(data_dir: str) -> str:
     return table_glob(data_dir, "crash_reports")
 
 
-HOURLY_DELTA_SCHEMA = T.StructType([
-    T.StructField("hour_ts", T.TimestampNTZType()), T.StructField("borough", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("injured", T.LongType()),
-    T.StructField("batch", T.StringType())])
+def _stream_rollup(spark: SparkSession, source: str, root: str, deltas: Callable[[DataFrame, DataFrame], DataFrame],
+                   schema: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sums of ``measures`` per ``keys`` over the current crashes, ``n`` of them, as their versions stream in.
+
+    ``deltas`` turns the crashes before and after a batch into one signed row per
+    key.  It must give the same rows when a batch is repeated.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        append_versions(batch, f"{root}/versions", batch_id)
+        (deltas(*changes(spark, f"{root}/versions", batch_id)).withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").parquet(f"{root}/deltas"))
+
+    (crash_stream(spark, source).writeStream.foreachBatch(apply)
+     .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
+    once = read_appended(spark, f"{root}/deltas", schema + ", batch bigint").distinct()
+    return once.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]).where("n > 0")
 
 
 def hourly_borough_deltas(previous: DataFrame, current: DataFrame) -> DataFrame:
@@ -143,17 +137,10 @@ def hourly_borough_deltas(previous: DataFrame, current: DataFrame) -> DataFrame:
 def stream_hourly_borough_counts(spark: SparkSession, source: str, root: str) -> DataFrame:
     """Collisions and injuries per crash hour and reported borough, kept current
     as versions (late and amended ones included) stream in."""
-    table = crash_table(spark, root)
-    deltas = DeltaLog(spark, f"{root}/deltas")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bid = f"s{batch_id:012d}"
-        table.merge(batch, bid, on_change=lambda prev, cur: deltas.write(hourly_borough_deltas(prev, cur), bid))
-
-    _run_stream(spark, crash_stream(spark, source), apply, f"{root}/_checkpoint")
-    total = deltas.total(table, ["hour_ts", "borough"], ["n", "injured"], HOURLY_DELTA_SCHEMA)
-    return total.where(F.col("n") > 0).select("hour_ts", "borough", F.col("n").cast("bigint").alias("n"),
-                                              F.col("injured").cast("bigint").alias("injured"))
+    counts = _stream_rollup(spark, source, root, hourly_borough_deltas,
+                            "hour_ts timestamp_ntz, borough string, n bigint, injured bigint",
+                            ["hour_ts", "borough"], ["n", "injured"])
+    return publish(counts, f"{root}/counts")
 
 
 def run_stream_hourly_borough_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,13 +148,8 @@ def run_stream_hourly_borough_counts(spark: SparkSession, data_dir: str) -> Data
                                         new_output_path(spark, "hourly_borough_stream"))
 
 
-CUBE_DELTA_SCHEMA = T.StructType([
-    T.StructField("grain", T.StringType()), T.StructField("month", T.StringType()),
-    T.StructField("vehicle", T.StringType()), T.StructField("weather", T.StringType()),
-    T.StructField("borough", T.StringType()), T.StructField("day", T.DateType()),
-    T.StructField("hour", T.IntegerType()), T.StructField("factor_raw", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("injured", T.LongType()),
-    T.StructField("killed", T.LongType()), T.StructField("batch", T.StringType())])
+CUBE_DELTAS = ("grain string, month string, vehicle string, weather string, borough string, day date, hour int, "
+               "factor_raw string, n bigint, injured bigint, killed bigint")
 
 
 def fleet_cube_deltas(previous: DataFrame, current: DataFrame, codes: Tables) -> DataFrame:
@@ -182,20 +164,9 @@ def fleet_cube_deltas(previous: DataFrame, current: DataFrame, codes: Tables) ->
 
 def stream_fleet_cube_refresh(spark: SparkSession, source: str, dims: Tables, root: str) -> DataFrame:
     """The five fleet pre-aggregates kept current as crash versions stream in."""
-    table = crash_table(spark, root)
-    deltas = DeltaLog(spark, f"{root}/deltas")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bid = f"s{batch_id:012d}"
-        table.merge(batch, bid, on_change=lambda prev, cur: deltas.write(fleet_cube_deltas(prev, cur, dims), bid))
-
-    _run_stream(spark, crash_stream(spark, source), apply, f"{root}/_checkpoint")
-    total = deltas.total(table, ["grain", *CUBE_KEYS], ["n", "injured", "killed"], CUBE_DELTA_SCHEMA)
-    is_g5 = F.col("grain") == "g5"
-    return total.where(F.col("n") > 0).select(
-        "grain", *CUBE_KEYS, F.col("n").cast("bigint").alias("n"),
-        F.when(is_g5, F.col("injured")).cast("bigint").alias("injured"),
-        F.when(is_g5, F.col("killed")).cast("bigint").alias("killed"))
+    cubes = _stream_rollup(spark, source, root, lambda before, after: fleet_cube_deltas(before, after, dims),
+                           CUBE_DELTAS, ["grain", *CUBE_KEYS], ["n", "injured", "killed"])
+    return publish(cubes, f"{root}/cubes")
 
 
 def run_stream_fleet_cube_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 import os
 import tempfile
 
-import pytest
-
 from crashlens.plans import fleet as fl
 from crashlens.plans import weather as wx
 from crashlens.sources.tables import Tables
@@ -57,11 +55,21 @@ def test_stream_ingest_multi_batch_with_restart(spark):
     check_against_sql(out, duck(d), LATEST_SQL, ["collision_id"], rtol=0, atol=0)
 
 
-@pytest.mark.parametrize("folder", ["odd"])
-def test_stream_hourly_borough_counts_with_amendments(spark, folder):
-    d = data_dir(folder)
+def test_stream_hourly_borough_counts_with_amendments_and_a_repeated_batch(spark):
+    d = data_dir("odd")
     root = tempfile.mkdtemp(prefix="hb-", dir="/tmp")
-    out = _in_two_runs(spark, d, 4, lambda src: jobs.stream_hourly_borough_counts(spark, src, root))
+
+    def count_then_forget_last_batch(src):
+        out = jobs.stream_hourly_borough_counts(spark, src, root)
+        commits = f"{root}/_checkpoint/commits"
+        last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+        os.remove(f"{commits}/{last}")  # as if the job had died before its last commit
+        os.remove(f"{commits}/.{last}.crc")
+        return out
+
+    out = _in_two_runs(spark, d, 4, count_then_forget_last_batch)
+    batches = spark.read.parquet(f"{root}/deltas").groupBy("batch", "hour_ts", "borough").count()
+    assert batches.where("count > 1").count() > 0
     check_against_sql(out, duck(d), HOURLY_BOROUGH_SQL, ["hour_ts", "borough"], rtol=0, atol=0)
 
 
