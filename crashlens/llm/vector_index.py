@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from crashlens.session import materialize
 
-SHARD_ROWS = 4096
-QUERY_BLOCK = 2048
-LINKS = 16  # per vector on upper layers; twice as many on the ground
-CANDIDATES = 64  # nearest vectors that links are chosen from
+SHARD_ROWS = 16384
+QUERY_BLOCK = 8192
+LINKS = 32  # per vector on upper layers; twice as many on the ground
+CANDIDATES = 128  # nearest vectors that links are chosen from
 BEAM = 128  # best vectors a search keeps track of
 STEP = 4  # vectors a search follows at a time
 

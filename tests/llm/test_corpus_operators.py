@@ -237,6 +237,10 @@ def test_neighbours_against_brute_force(spark):
         best = np.lexsort((np.arange(len(data)), -scores))[:20]
         found, total = found + len(set(best) & set(hits["vec_id"])), total + 20
         assert len(hits) == 20 and query not in set(hits["vec_id"])
+        hits = hits.sort_values("rank")
+        assert list(hits["rank"]) == list(range(1, 21))
+        assert np.allclose(hits["score"], scores[hits["vec_id"]], rtol=1e-12)
+        assert list(hits["vec_id"]) == list(hits.sort_values(["score", "vec_id"], ascending=[False, True])["vec_id"])
     assert total == 75 * 20 and found / total >= 0.9
 
 
