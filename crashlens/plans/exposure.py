@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions import time as tf
@@ -268,17 +268,22 @@ def run_weather_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_histogram(hourly_weather_from(spark, data_dir))
 
 
-def _hours_with_crashes(c: DataFrame, h: DataFrame, measure: str) -> DataFrame:
-    """Observed hours with the measure and the crash count and sums of that hour."""
+def _hours_with_crashes(c: DataFrame, h: DataFrame, measure: str, count_empty_hours: bool = False) -> DataFrame:
+    """Observed hours with the measure and the crash count and sums of that hour.
+
+    ``count_empty_hours`` counts an hour without crashes as one crash, as rates
+    taken over the rows of a full join of crashes and hours do.
+    """
     per = crashes_per_hour(c)
     return h.select("ts", F.col(measure).alias("v")).join(per, "ts", "left").select(
-        "ts", "v", F.coalesce("crashes", F.lit(0)).alias("crashes"),
+        "ts", "v", F.coalesce("crashes", F.lit(int(count_empty_hours))).alias("crashes"),
         F.coalesce("injured", F.lit(0)).alias("injured"), F.coalesce("killed", F.lit(0)).alias("killed"))
 
 
-def exposure_rate_by_bin(c: DataFrame, h: DataFrame, measure: str = "visibility_km", k: int = 17) -> DataFrame:
+def exposure_rate_by_bin(c: DataFrame, h: DataFrame, measure: str = "visibility_km", k: int = 17,
+                         count_empty_hours: bool = False) -> DataFrame:
     """Crashes per observed hour in equal-width bins of a measure (edges from H)."""
-    hours = _hours_with_crashes(c, h, measure).where(F.col("v").isNotNull())
+    hours = _hours_with_crashes(c, h, measure, count_empty_hours).where(F.col("v").isNotNull())
     params = _edges_of(hours, "v", k)
     per_bin = hours.crossJoin(params).groupBy(st.bin_index(F.col("v"), k).alias("bin")).agg(
         F.count(F.lit(1)).alias("hours"), F.sum("crashes").alias("crashes"))
@@ -305,26 +310,35 @@ def run_weather_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_rate_outliers(clean_crashes_from(spark, data_dir), hourly_weather_from(spark, data_dir))
 
 
-def baseline_rate_bins(c: DataFrame, h: DataFrame, measure: str, k: int = 10) -> DataFrame:
-    """Crashes per observed hour with the measure at zero (bin 0) and in ``k`` equal-width bins above.
+def baseline_rate_bins(c: DataFrame, h: DataFrame, measure: str, k: int = 10, baseline: float = 0.0,
+                       falling: bool = False, count_empty_hours: bool = False) -> DataFrame:
+    """Crashes per observed hour with the measure at ``baseline`` (bin 0) and in ``k`` equal-width bins of the rest.
 
+    Bins are numbered from the lowest readings up, or down from the highest if
+    ``falling``, which suits a baseline at the top such as full visibility.
     Readings and edges are rounded to 9 decimals, so noise in the last digits moves no reading.
     """
-    hours = _hours_with_crashes(c, h, measure).withColumn("v", F.round("v", 9)).where(F.col("v").isNotNull())
-    above = hours.where(F.col("v") != 0)
-    params = _edges_of(above, "v", k)
+    baseline = round(float(baseline), 9)
+    hours = (_hours_with_crashes(c, h, measure, count_empty_hours)
+             .withColumn("v", F.round("v", 9)).where(F.col("v").isNotNull()))
+    rest = hours.where(F.col("v") != baseline)
+    params = _edges_of(rest, "v", k)
+
+    def number(upwards: Column) -> Column:
+        return k - upwards if falling else upwards + 1
+
     inner = F.transform(F.sequence(F.lit(1), F.lit(k - 1)), lambda j: F.round(st.edge(j), 9))
-    binned = above.crossJoin(params).select(
-        (F.size(F.filter(inner, lambda e: e < F.col("v"))) + 1).alias("bin"), "crashes")
-    per_bin = (binned.unionByName(hours.where(F.col("v") == 0).select(F.lit(0).alias("bin"), "crashes"))
+    binned = rest.crossJoin(params).select(
+        number(F.size(F.filter(inner, lambda e: e < F.col("v")))).alias("bin"), "crashes")
+    per_bin = (binned.unionByName(hours.where(F.col("v") == baseline).select(F.lit(0).alias("bin"), "crashes"))
                .groupBy("bin").agg(F.count(F.lit(1)).alias("hours"), F.sum("crashes").alias("crashes")))
-    edges = st.bin_domain(params, k).select((F.col("bin") + 1).alias("bin"), F.round("lo", 9).alias("lo"),
+    edges = st.bin_domain(params, k).select(number(F.col("bin")).alias("bin"), F.round("lo", 9).alias("lo"),
                                             F.round("hi", 9).alias("hi"), "mid")
-    zero = F.when(F.col("bin") == 0, 0.0)
+    ideal = F.when(F.col("bin") == 0, baseline)
     out = c.sparkSession.range(k + 1).select(F.col("id").cast("int").alias("bin")).join(edges, "bin", "left").join(
         per_bin, "bin", "left")
     return out.select(
-        F.lit(measure).alias("measure"), "bin", *[F.coalesce(zero, F.col(e)).alias(e) for e in ("lo", "hi", "mid")],
+        F.lit(measure).alias("measure"), "bin", *[F.coalesce(ideal, F.col(e)).alias(e) for e in ("lo", "hi", "mid")],
         F.coalesce("hours", F.lit(0)).cast("bigint").alias("hours"),
         F.coalesce("crashes", F.lit(0)).cast("bigint").alias("crashes"),
         F.try_divide(F.col("crashes"), F.col("hours")).alias("rate"))

@@ -83,6 +83,19 @@ def test_zero_and_equal_width_rate_bins_by_hand(spark):
     assert abs(out[5]["mean"] - 2 / 3) < 1e-12
 
 
+def test_rates_away_from_full_visibility(spark):
+    hour = "timestamp_ntz'2020-07-01 0{}:00:00'"
+    h = spark.sql(" UNION ALL ".join(f"SELECT {hour.format(i)} AS ts, {v}D AS visibility_km" for i, v in enumerate(
+        [16.09344, 16.093440000000004, 12, 7, 2])))
+    c = spark.sql(" UNION ALL ".join(f"SELECT {hour.format(i)} AS ts, 0 AS injured, 0 AS killed" for i in (0, 2, 2, 4)))
+    for empty in (0, 1):
+        out = ex.baseline_rate_bins(c, h, "visibility_km", 2, 16.09344, falling=True, count_empty_hours=bool(empty))
+        rows = [(r["bin"], r["hi"], r["hours"], r["crashes"]) for r in out.orderBy("bin").collect()]
+        assert rows == [(0, 16.09344, 2, 1 + empty), (1, 12.0, 1, 2), (2, 7.0, 2, 1 + empty)]
+        rates = ex.exposure_rate_by_bin(c, h, k=2, count_empty_hours=bool(empty)).agg({"crashes": "sum"}).first()[0]
+        assert rates == 4 + 2 * empty
+
+
 def test_weather_coverage_by_hand(spark):
     h = spark.sql("SELECT timestamp_ntz'2020-07-01 05:00:00' AS ts, 1D AS temp_c, 1D AS humidity, 1D AS wind_kmh, "
                   "CAST(NULL AS DOUBLE) AS rain_cm, 1D AS visibility_km")
