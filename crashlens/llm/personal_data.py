@@ -220,10 +220,14 @@ def _digest(spans: str):
         ":", F.element_at(F.array(*map(F.lit, KINDS)), s.kind + 1), s.start.cast("string"), s.end.cast("string"))), ",")
 
 
+def _count(spans: str, kind: int) -> Column:
+    # The function takes one argument: Spark would pass an element's position as a second one.
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("bigint")
+
+
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds personal data and the terms that disclose it in the whole ``documents`` table."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    counts = [F.size(F.filter("entities", lambda s, k=k: s.kind == k)).cast("bigint").alias(f"n_{name}")
-              for k, name in enumerate(KINDS[:4])]
+    counts = [_count("entities", kind).alias(f"n_{name}") for kind, name in enumerate(KINDS[:4])]
     return find_personal_data(docs).select(
         "doc_id", *counts, F.sha2(_digest("entities"), 256).alias("base_sha256"), _digest("spans").alias("spans"))

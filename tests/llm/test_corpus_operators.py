@@ -169,6 +169,14 @@ def test_entities_equal_the_plain_patterns(text):
     assert personal_data.find_entities(text) == sorted(expected, key=lambda s: (s[1], s[0]))
 
 
+def test_entities_are_counted_by_kind(spark):
+    text = "+1 555 010 7713 or 10.0.0.1, 10.0.0.2 and 4111 1111 1111 1111, then a@mail.example"  # all made up
+    path = new_output_path(spark, "private")
+    spark.createDataFrame([(1, text), (2, None)], "doc_id bigint, text string").write.parquet(f"{path}/documents.parquet")
+    out = personal_data.run_personal_data(spark, path).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, out.collect())) == [(1, 1, 2, 1, 1), (2, 0, 0, 0, 0)]
+
+
 def test_terms_that_disclose_an_entity(spark):
     # made-up people: one name always stands near one address, in different sentences
     around = list(itertools.permutations(["letter", "office", "garden", "window"], 2))
