@@ -54,8 +54,10 @@ def preceded_events(events: DataFrame, max_metres: float, max_minutes: int) -> D
              .withColumn("t", _cells(F.col("minute") - max_minutes, F.col("minute") - 1, span)))
     distance = great_circle_m(F.col("a_lat"), F.col("a_lon"), F.col("lat"), F.col("lon"))
     gap = F.col("minute") - F.col("a_minute")
-    pairs = (later.join(earlier, ["y", "x", "t"]).where(gap.between(1, max_minutes))
+    # Every side grows with the events, so none is broadcast, however small Spark takes it to be.
+    pairs = (later.join(earlier.hint("merge"), ["y", "x", "t"]).where(gap.between(1, max_minutes))
              .withColumn("distance_m", distance).where(F.col("distance_m") <= max_metres))
     latest = F.min(F.struct(gap.alias("minutes"), F.col("a_id").alias("earlier_id"), "distance_m")).alias("latest")
     found = pairs.groupBy(*place).agg(latest, F.sum("n").alias("n_earlier"))
-    return events.join(found, place).select("id", "latest.earlier_id", "latest.minutes", "latest.distance_m", "n_earlier")
+    return events.join(found.hint("merge"), place).select(
+        "id", "latest.earlier_id", "latest.minutes", "latest.distance_m", "n_earlier")

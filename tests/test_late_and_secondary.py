@@ -55,3 +55,10 @@ def test_preceded_events_against_all_pairs(spark):
             expected[b[0]] = (*min(before), len(before))
     out = preceded_events(spark.createDataFrame(events, "id bigint, lat double, lon double, minute bigint"), 700, 30)
     assert {r["id"]: (r["minutes"], r["earlier_id"], r["n_earlier"]) for r in out.collect()} == expected
+
+
+def test_preceded_events_broadcast_no_events(spark, capsys):
+    events = [(1, 40.7, -73.9, 10), (2, 40.7, -73.9, 20)]
+    preceded_events(spark.createDataFrame(events, "id bigint, lat double, lon double, minute bigint"), 500, 60).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
