@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.operators.joins import broadcast_if_small
+from crashlens.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from crashlens.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -157,9 +157,16 @@ def disclosing_terms(docs: DataFrame, terms: DataFrame, text: str = "text", disc
     # Seen anywhere, a term is at least as frequent as near entities, so its share of disclosed
     # information can only fall from here on.
     likely = materialize(together.join(near, "term").join(mentions, "entity").filter(share(F.col("near")) >= disclosure))
-    wanted = broadcast_if_small(likely.select("term").distinct())
-    words = bodies.select("text_id", F.explode(F.array_distinct(F.split(F.lower("text"), NO_WORD))).alias("term"))
-    seen = words.join(wanted, "term").groupBy("term").agg(F.count_distinct("text_id").alias("seen"))
+    wanted = likely.select("term").distinct()
+    n_wanted = wanted.count()
+    # The copies of a text share one count, so terms can be counted where they are read.
+    copied = bodies.groupBy("text_id").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    words = (bodies.join(broadcast_if_small(materialize(copied)), "text_id", "left")
+             .select(F.explode(F.array_distinct(F.split(F.lower("text"), NO_WORD))).alias("term"),
+                     F.coalesce(1 / F.col("copies"), F.lit(1.0)).alias("part")))
+    if n_wanted <= BROADCAST_MAX_ROWS:
+        words = words.join(F.broadcast(wanted), "term", "left_semi")
+    seen = words.groupBy("term").agg(F.round(F.sum("part")).alias("seen"))
     return (likely.join(seen, "term", "left").filter(share(F.greatest("near", "seen")) >= disclosure)
             .select("entity", "term"))
 
