@@ -78,15 +78,19 @@ def run_upsert_crash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- streaming
 
-def crash_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
-    return (spark.readStream.schema(CRASH_REPORTS).option("maxFilesPerTrigger", max_files)
-            .parquet(source))
+# A micro-batch takes files up to this size, and one at least. Every batch has its fixed cost,
+# so their number must follow the bytes that arrive and not the number of files.
+BATCH_BYTES = 256 << 20
 
 
-def stream_crash_ingest(spark: SparkSession, source: str, root: str) -> DataFrame:
+def crash_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return spark.readStream.schema(CRASH_REPORTS).option("maxBytesPerTrigger", batch_bytes).parquet(source)
+
+
+def stream_crash_ingest(spark: SparkSession, source: str, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Ingest every crash-record file under ``source``, then write the current table."""
     versions = f"{root}/versions"
-    (crash_stream(spark, source).writeStream.format("parquet").option("path", versions)
+    (crash_stream(spark, source, batch_bytes).writeStream.format("parquet").option("path", versions)
      .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
     return publish(current_crashes(read_appended(spark, versions, CRASH_REPORTS)), f"{root}/current")
 
@@ -106,7 +110,7 @@ def _crash_source(data_dir: str) -> str:
 
 
 def _stream_rollup(spark: SparkSession, source: str, root: str, deltas: Callable[[DataFrame, DataFrame], DataFrame],
-                   schema: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+                   schema: str, keys: Sequence[str], measures: Sequence[str], batch_bytes: int) -> DataFrame:
     """Sums of ``measures`` per ``keys`` over the current crashes, ``n`` of them, as their versions stream in.
 
     ``deltas`` turns the crashes before and after a batch into one signed row per
@@ -117,7 +121,7 @@ def _stream_rollup(spark: SparkSession, source: str, root: str, deltas: Callable
         (deltas(*changes(spark, f"{root}/versions", batch_id)).withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("append").parquet(f"{root}/deltas"))
 
-    (crash_stream(spark, source).writeStream.foreachBatch(apply)
+    (crash_stream(spark, source, batch_bytes).writeStream.foreachBatch(apply)
      .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
     once = read_appended(spark, f"{root}/deltas", schema + ", batch bigint").distinct()
     return once.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]).where("n > 0")
@@ -134,12 +138,13 @@ def hourly_borough_deltas(previous: DataFrame, current: DataFrame) -> DataFrame:
     return both.groupBy("hour_ts", "borough").agg(F.sum("n").alias("n"), F.sum("injured").alias("injured"))
 
 
-def stream_hourly_borough_counts(spark: SparkSession, source: str, root: str) -> DataFrame:
+def stream_hourly_borough_counts(spark: SparkSession, source: str, root: str,
+                                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Collisions and injuries per crash hour and reported borough, kept current
     as versions (late and amended ones included) stream in."""
     counts = _stream_rollup(spark, source, root, hourly_borough_deltas,
                             "hour_ts timestamp_ntz, borough string, n bigint, injured bigint",
-                            ["hour_ts", "borough"], ["n", "injured"])
+                            ["hour_ts", "borough"], ["n", "injured"], batch_bytes)
     return publish(counts, f"{root}/counts")
 
 
@@ -162,10 +167,11 @@ def fleet_cube_deltas(previous: DataFrame, current: DataFrame, codes: Tables) ->
     return build_fleet_cubes(facts(previous, -1).unionByName(facts(current, 1)))
 
 
-def stream_fleet_cube_refresh(spark: SparkSession, source: str, dims: Tables, root: str) -> DataFrame:
+def stream_fleet_cube_refresh(spark: SparkSession, source: str, dims: Tables, root: str,
+                              batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The five fleet pre-aggregates kept current as crash versions stream in."""
     cubes = _stream_rollup(spark, source, root, lambda before, after: fleet_cube_deltas(before, after, dims),
-                           CUBE_DELTAS, ["grain", *CUBE_KEYS], ["n", "injured", "killed"])
+                           CUBE_DELTAS, ["grain", *CUBE_KEYS], ["n", "injured", "killed"], batch_bytes)
     return publish(cubes, f"{root}/cubes")
 
 
