@@ -180,7 +180,8 @@ def run_stream_fleet_cube_refresh(spark: SparkSession, data_dir: str) -> DataFra
                                      new_output_path(spark, "fleet_cube_stream"))
 
 
-def stream_station_hourly_means(spark: SparkSession, source: str, root: str, max_files: int = 1) -> DataFrame:
+def stream_station_hourly_means(spark: SparkSession, source: str, root: str,
+                                batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Hourly station means maintained from a stream of station reports.
 
     Repeated reports are dropped by Spark's streaming deduplication; the
@@ -188,7 +189,7 @@ def stream_station_hourly_means(spark: SparkSession, source: str, root: str, max
     the hours it changed, under its own batch folder, and a replayed one
     rewrites that folder.  An hour's latest row is its answer.
     """
-    stream = (spark.readStream.schema(STATION_READINGS).option("maxFilesPerTrigger", max_files)
+    stream = (spark.readStream.schema(STATION_READINGS).option("maxBytesPerTrigger", batch_bytes)
               .parquet(source))
     rows = (stream.select("station", "valid", *MEASURES).dropDuplicates(["station", "valid"])
             .select("station", tf.parse_iso_minute(F.col("valid")).alias("valid"),
