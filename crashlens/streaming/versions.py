@@ -61,5 +61,5 @@ def changes(spark: SparkSession, path: str, batch_id: int) -> tuple[DataFrame, D
     arrived = versions.where(F.col("batch") == batch_id)
     ranges = [row["id_range"] for row in arrived.select("id_range").distinct().collect()]
     touched = (versions.where(F.col("id_range").isin(ranges))
-               .join(arrived.select("collision_id"), "collision_id", "left_semi"))
+               .join(arrived.select("collision_id").hint("merge"), "collision_id", "left_semi"))
     return current_crashes(touched.where(F.col("batch") < batch_id)), current_crashes(touched)
