@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.components import connected_components
+from crashlens.llm.memory import release_memory
 from crashlens.operators.joins import broadcast_if_small
 from crashlens.session import materialize
 
@@ -123,6 +124,8 @@ def _shared_fragments(batches: Iterator[pd.DataFrame], n: int, similarity: int)
             "name": np.concatenate([names[~repeats], _mix(links[0] ^ _mix(links[1]))]).view(np.int64),
             "set": np.concatenate([owner[~repeats], links[0]]).view(np.int64),
             "other": np.concatenate([owner[~repeats], links[1]]).view(np.int64)})
+        del sets, names, owner, order, repeats, links
+        release_memory()
 
 
 def count_overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -195,9 +198,13 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     @F.pandas_udf("n_shingles bigint, name bigint")
     def describe(bodies: pd.Series) -> pd.DataFrame:
         words = _WordHashes()
-        sets = [ngram_set(body, words, n) for body in bodies]
-        return pd.DataFrame({"n_shingles": [len(s) for s in sets],
-                             "name": np.array([set_name(s) for s in sets], np.uint64).view(np.int64)})
+        sizes, names = np.zeros(len(bodies), np.int64), np.zeros(len(bodies), np.uint64)
+        for i, body in enumerate(bodies):
+            grams = ngram_set(body, words, n)
+            sizes[i], names[i] = len(grams), set_name(grams)
+        words.clear()
+        release_memory()
+        return pd.DataFrame({"n_shingles": sizes, "name": names.view(np.int64)})
 
     named = materialize(texts.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
     sets = named.filter("n_shingles > 0").groupBy("name").agg(
