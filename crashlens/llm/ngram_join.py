@@ -12,7 +12,7 @@ every text's set is cut with it.
    not the pairs.
 
 Equal sets are joined as one, so copies cost nothing.  Each task also sends at
-most one row per fragment and batch, however many texts share it.
+most one row per fragment and batch of names, however many texts share it.
 
 Defined cases: null texts and texts without words have an empty set and link
 with nothing; a text shorter than an n-gram is one n-gram; rows without an id
@@ -41,6 +41,8 @@ SPARE_FRAGMENTS = 0.4  # equal fragments beyond the first, as a share of those t
 SMALL_SET = 24  # below this, single n-grams take the place of fragments
 BLOCK = 1024  # sets of a family that one side of a task holds
 WORDS_IN_MEMORY = 100_000
+NAMES_AT_ONCE = 1 << 18  # names of fragments that a task holds before it sends them on
+TEXTS_AT_ONCE = 500  # texts whose n-grams a task holds before it sends them on
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -103,29 +105,37 @@ def fragment_names(grams: np.ndarray, similarity: int = SIMILARITY) -> np.ndarra
     return np.concatenate(names)
 
 
+def _fragment_rows(sets: dict[np.uint64, np.ndarray]) -> pd.DataFrame:
+    names = np.concatenate(list(sets.values()))
+    owner = np.repeat(np.array(list(sets), np.uint64), [len(f) for f in sets.values()])
+    order = np.argsort(names, kind="stable")
+    names, owner = names[order], owner[order]
+    repeats = np.concatenate([[False], names[1:] == names[:-1]])
+    links = np.unique(np.stack([owner[1:][repeats[1:]], owner[:-1][repeats[1:]]]), axis=1)
+    return pd.DataFrame({
+        "name": np.concatenate([names[~repeats], _mix(links[0] ^ _mix(links[1]))]).view(np.int64),
+        "set": np.concatenate([owner[~repeats], links[0]]).view(np.int64),
+        "other": np.concatenate([owner[~repeats], links[1]]).view(np.int64)})
+
+
 def _shared_fragments(batches: Iterator[pd.DataFrame], n: int, similarity: int) -> Iterator[pd.DataFrame]:
     """Rows of a fragment's name and a set; ``other`` differs from ``set`` where a link is already known."""
     words = _WordHashes()
     for batch in batches:
-        sets = {}
+        sets, held = {}, 0
         for text in batch["text"]:
             grams = ngram_set(text, words, n)
             if len(grams) and (name := set_name(grams)) not in sets:
                 sets[name] = fragment_names(grams, similarity)
-        if not sets:
-            continue
-        names = np.concatenate(list(sets.values()))
-        owner = np.repeat(np.array(list(sets), np.uint64), [len(f) for f in sets.values()])
-        order = np.argsort(names, kind="stable")
-        names, owner = names[order], owner[order]
-        repeats = np.concatenate([[False], names[1:] == names[:-1]])
-        links = np.unique(np.stack([owner[1:][repeats[1:]], owner[:-1][repeats[1:]]]), axis=1)
-        yield pd.DataFrame({
-            "name": np.concatenate([names[~repeats], _mix(links[0] ^ _mix(links[1]))]).view(np.int64),
-            "set": np.concatenate([owner[~repeats], links[0]]).view(np.int64),
-            "other": np.concatenate([owner[~repeats], links[1]]).view(np.int64)})
-        del sets, names, owner, order, repeats, links
-        release_memory()
+                held += len(sets[name])
+            if held >= NAMES_AT_ONCE:
+                yield _fragment_rows(sets)
+                sets, held = {}, 0
+        if sets:
+            yield _fragment_rows(sets)
+        del batch, sets
+    words.clear()
+    release_memory()
 
 
 def count_overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -231,9 +241,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _WordHashes()
         for batch in batches:
-            grams = [ngram_set(body, words, n) for body in batch["text"]]
-            same = np.array([set_name(g) for g in grams], np.uint64).view(np.int64) == batch["set"].to_numpy()
-            yield batch.assign(grams=[g.tobytes() for g in grams])[same][["family", "set", "blocks", "grams"]]
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[start:start + TEXTS_AT_ONCE]
+                grams = [ngram_set(body, words, n) for body in part["text"]]
+                same = np.array([set_name(g) for g in grams], np.uint64).view(np.int64) == part["set"].to_numpy()
+                yield part.assign(grams=[g.tobytes() for g in grams])[same][["family", "set", "blocks", "grams"]]
+            del batch
+        words.clear()
+        release_memory()
 
     loaded = (texts.join(broadcast_if_small(members), "doc_id").select("text", "family", "set", "blocks")
               .mapInPandas(load, "family bigint, set bigint, blocks bigint, grams binary"))

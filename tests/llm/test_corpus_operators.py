@@ -6,6 +6,7 @@ import re
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -87,6 +88,15 @@ def test_near_duplicates_against_all_pairs(spark, empty):
     assert ngram_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_names_of_fragments_are_sent_in_bounded_parts():
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 9999, 1000)) for _ in range(1500)]
+    texts.append(f"{texts[0]} end")  # nearly equal texts share a name although far apart
+    parts = list(ngram_join._shared_fragments(iter([pd.DataFrame({"text": texts})]), 4, 85))
+    assert len(parts) > 1 and max(map(len, parts)) <= ngram_join.NAMES_AT_ONCE + 1000
+    assert set(parts[0]["name"]) & set(parts[-1]["name"])
+
+
 def test_tokens_equal_the_library_and_decode_exactly(docs):
     path = sentencepiece_fst.default_model()
     library = sentencepiece.SentencePieceProcessor(model_file=path)
