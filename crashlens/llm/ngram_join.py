@@ -196,6 +196,7 @@ def _links(sets: pd.DataFrame, similarity: int) -> pd.DataFrame:
         found += [np.stack([names[0], names[0][left]]), np.stack([names[1][reached], names[0][right[reached]]])]
     edges = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
     edges = edges[:, edges[0] != edges[1]]
+    release_memory()
     return pd.DataFrame({"u": edges[0], "v": edges[1]})
 
 

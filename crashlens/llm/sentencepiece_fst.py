@@ -14,7 +14,8 @@ path, the smallest path wins) is the encoding.
 
 No piece spans the start of a word, so the lattice falls apart into one
 lattice per word and each distinct word is solved once while it is in memory.
-A Python worker keeps its transducer and the solved words from task to task.
+A Python worker keeps its transducer and the solved words from task to task,
+the words packed in Arrow arrays.
 
 Defined cases: a null text encodes to null and an empty one to no ids; the
 model's own word mark (U+2581) decodes to a space; every other text comes
@@ -25,12 +26,13 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from crashlens.llm.memory import release_memory
 
 MARK = "▁"
-KEPT_RESULTS = 250_000  # times two: words, and as many pairs of pieces, that a worker remembers
+KEPT_RESULTS = 250_000  # times two: words that a worker remembers, and pairs of pieces during a task
 KEPT_LENGTH = 64  # longer words are solved anew each time
 MODEL_NAME = "piece_bpe_32k.model"
 # Where a text is cut into lattices: before word marks, and also between letters
@@ -69,6 +71,30 @@ class Remembered(dict):
         return result
 
 
+class SolvedWords:
+    """Ids of the words met last, at most twice ``KEPT_RESULTS``, in some 40 bytes a word."""
+
+    def __init__(self, solve: Callable[[str], list[int]]):
+        self.solve = solve
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """Ids of each of some different words."""
+        known = len(self.words)
+        at = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy().copy()
+        new = at < 0
+        solved = pa.array(map(self.solve, words.filter(pa.array(new)).to_pylist()), self.ids.type)
+        at[new] = np.arange(known, known + len(solved))
+        ids = pa.concat_arrays([self.ids, solved]).take(pa.array(at))
+        rest = np.ones(known, bool)
+        rest[at[~new]] = False
+        short = pc.less_equal(pc.utf8_length(words), KEPT_LENGTH)
+        self.words, self.ids = (
+            pa.concat_arrays([old.filter(pa.array(rest)), met.filter(short)])[-2 * KEPT_RESULTS:]
+            for old, met in ((self.words, words), (self.ids, ids)))
+        return ids
+
+
 class PieceTransducer:
     """Encoder and decoder compiled from a serialized SentencePiece model."""
 
@@ -107,7 +133,7 @@ class PieceTransducer:
         self.unknown = 10.0 - min(self.scores.values())
         # By both pieces with a space between, which no piece holds: one string takes less memory than a pair.
         self.may_follow = Remembered(lambda pair: self._merged(pair.replace(" ", "")) == pair.split(" "))
-        self.words = Remembered(self._encode_word)
+        self.words = SolvedWords(self._encode_word)
 
     def _merged(self, text: str) -> list[str]:
         """Pieces left when the best-scored neighbours merge until none can."""
@@ -168,37 +194,34 @@ class PieceTransducer:
             end -= len(last[end])
         return path[::-1]
 
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of one word as 32-bit integers."""
-        out = array("i")
+    def _encode_word(self, word: str) -> list[int]:
+        out = []
         for piece in self.shortest_path(word):
             if piece in self.ids:
                 out.append(self.ids[piece])
             else:
                 out.extend(self.bytes[b] for b in piece.encode())
-        return out.tobytes()
-
-    def encode_packed(self, text: str | None) -> bytes:
-        """Ids of a text as 32-bit integers."""
-        if not text:
-            return b""
-        marked = self.prefix + text.replace(" ", MARK)
-        return b"".join(map(self.words.__getitem__, self.cuts.findall(marked)))
+        return out
 
-    def encode(self, text: str) -> list[int]:
-        return array("i", self.encode_packed(text)).tolist()
+    def _cut(self, text: str | None) -> pa.Array:
+        """Words of a text, each a lattice of its own."""
+        return pa.array(self.cuts.findall(self.prefix + text.replace(" ", MARK)) if text else [], pa.large_string())
 
     def decode(self, ids: Iterable[int]) -> str:
         text = b"".join([self.out[i] for i in ids]).decode(errors="replace")
         return text[1:] if self.prefix and text.startswith(" ") else text
 
     def encode_column(self, texts: pa.Array) -> pa.Array:
-        packed = [None if text is None else self.encode_packed(text) for text in texts.to_pylist()]
-        ends = accumulate((len(ids or b"") // 4 for ids in packed), initial=0)
-        values = pa.Array.from_buffers(pa.int32(), sum(len(ids or b"") for ids in packed) // 4,
-                                       [None, pa.py_buffer(b"".join(ids or b"" for ids in packed))])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values,
-                                        mask=pa.array([ids is None for ids in packed], pa.bool_()))
+        cut = [self._cut(text) for text in texts.to_pylist()]
+        words = pa.concat_arrays([self._cut(None), *cut]).dictionary_encode()
+        ids = self.words.encode(words.dictionary).take(words.indices)
+        ends = ids.offsets.take(pa.array(accumulate(map(len, cut), initial=0), pa.int64()))
+        return pa.ListArray.from_arrays(ends, ids.values, mask=texts.is_null())
+
+    def forget_pairs(self) -> None:
+        """Only new words need pairs of pieces, and later tasks bring few."""
+        self.may_follow.clear()
+        self.may_follow.older = {}
 
     def decode_column(self, ids: pa.Array) -> pa.Array:
         """Texts of lists of ids; a null id writes nothing."""
@@ -235,7 +258,9 @@ def _with_model(docs: DataFrame, model_path: str, added: T.StructField, convert)
                 part = batch.slice(start, 500)
                 yield pa.RecordBatch.from_arrays([*[part[c] for c in columns], convert(transducer, part)],
                                                  names=[*columns, added.name])
-            release_memory()
+                release_memory()
+        transducer.forget_pairs()
+        release_memory()
 
     return docs.mapInArrow(run, schema)
 

@@ -3,6 +3,7 @@
 import itertools
 import os
 import re
+import tracemalloc
 
 import duckdb
 import numpy as np
@@ -120,6 +121,21 @@ def test_tokens_outlive_forgotten_words_slices_and_null_ids(monkeypatch):
         "one two", ""]
 
 
+def test_remembered_words_take_little_memory():
+    with open(sentencepiece_fst.default_model(), "rb") as file:
+        transducer = sentencepiece_fst.PieceTransducer(file.read())
+    texts = pa.array([" ".join(f"{WORDS[n % 12]}{WORDS[n // 12 % 12]}{chr(97 + n // 144 % 26)}{chr(97 + n // 3744)}"
+                               for n in range(20_000))])
+    tracemalloc.start()
+    packed = pa.total_allocated_bytes()
+    transducer.encode_column(texts)
+    transducer.forget_pairs()
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - packed
+    tracemalloc.stop()
+    assert len(transducer.words.words) == 20_000
+    assert held < 100 * 20_000
+
+
 def test_shards_hold_every_row_once(spark, docs):
     rows = docs.filter("doc_id IS NOT NULL")
     out = sharding.write_shards(rows, new_output_path(spark, "shards"), n_shards=5, bucket_bytes=2000).collect()
