@@ -42,7 +42,6 @@ SMALL_SET = 24  # below this, single n-grams take the place of fragments
 BLOCK = 1024  # sets of a family that one side of a task holds
 WORDS_IN_MEMORY = 100_000
 NAMES_AT_ONCE = 1 << 18  # names of fragments that a task holds before it sends them on
-TEXTS_AT_ONCE = 500  # texts whose n-grams a task holds before it sends them on
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -177,15 +176,17 @@ def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         left, right = left_next, right_next
 
 
-def _links(sets: pd.DataFrame, similarity: int) -> pd.DataFrame:
-    found = []
+def _links(texts: pd.DataFrame, n: int, similarity: int) -> pd.DataFrame:
+    words, found = _WordHashes(), []
+    grams = pd.Series([ngram_set(text, words, n) for text in texts["text"]], texts.index, object)
+    sets = texts.drop(columns="text").assign(grams=grams)
     for _, family in sets.groupby("family"):
         blocks = [block for _, block in family.groupby("block")]
         if family["i"].iloc[0] != family["j"].iloc[0] and len(blocks) < 2:
             continue
         names = [b["set"].to_numpy() for b in (blocks[0], blocks[-1])]
-        first = [np.frombuffer(g, np.uint64) for g in blocks[0]["grams"]]
-        grams = [first, first if len(blocks) == 1 else [np.frombuffer(g, np.uint64) for g in blocks[-1]["grams"]]]
+        first = list(blocks[0]["grams"])
+        grams = [first, first if len(blocks) == 1 else list(blocks[-1]["grams"])]
         sizes = [np.array([len(g) for g in side], np.float64) for side in grams]
         overlap = count_overlaps(*grams).astype(np.float64)
         if len(blocks) == 1:
@@ -217,9 +218,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         release_memory()
         return pd.DataFrame({"n_shingles": sizes, "name": names.view(np.int64)})
 
-    named = materialize(texts.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
+    named = materialize(texts.select("doc_id", F.xxhash64("text").alias("digest"), describe("text").alias("d"))
+                        .select("doc_id", "digest", "d.*"))
     sets = named.filter("n_shingles > 0").groupBy("name").agg(
-        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.max("n_shingles").alias("size"))
+        F.min("doc_id").alias("first"), F.min_by("digest", "doc_id").alias("digest"),
+        F.count(F.lit(1)).alias("n"), F.max("n_shingles").alias("size"))
 
     shared = texts.select("text").mapInPandas(lambda b: _shared_fragments(b, n, similarity),
                                               "name bigint, set bigint, other bigint")
@@ -231,28 +234,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # is compared two classes at a time.
     level = F.floor(F.ln("size") / -math.log(similarity / 100))
     classed = (families.join(sets, families["node"] == sets["name"])
-               .select(F.col("first").alias("doc_id"), F.col("node").alias("set"), "root",
+               .select(F.col("first").alias("doc_id"), "digest", F.col("node").alias("set"), "root",
                        F.explode(F.array(level, level - 1)).alias("level"))
-               .withColumn("family", F.xxhash64("root", "level")).select("doc_id", "set", "family"))
+               .withColumn("family", F.xxhash64("root", "level")).select("doc_id", "digest", "set", "family"))
     sizes = classed.groupBy("family").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
         "family", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     members = materialize(classed.join(sizes, "family"))
     bins = max(1, members.count() // BLOCK)
 
-    def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _WordHashes()
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[start:start + TEXTS_AT_ONCE]
-                grams = [ngram_set(body, words, n) for body in part["text"]]
-                same = np.array([set_name(g) for g in grams], np.uint64).view(np.int64) == part["set"].to_numpy()
-                yield part.assign(grams=[g.tobytes() for g in grams])[same][["family", "set", "blocks", "grams"]]
-            del batch
-        words.clear()
-        release_memory()
-
-    loaded = (texts.join(broadcast_if_small(members), "doc_id").select("text", "family", "set", "blocks")
-              .mapInPandas(load, "family bigint, set bigint, blocks bigint, grams binary"))
+    # Texts are sent, not their n-grams, which take more room. Other texts may have the same id.
+    loaded = (texts.withColumn("digest", F.xxhash64("text")).join(broadcast_if_small(members), ["doc_id", "digest"])
+              .select("text", "family", "set", "blocks"))
     # A small family shares a task with others; a large one has a task per pair of its blocks.
     block = F.pmod(F.xxhash64("set"), F.col("blocks"))
     cells = (loaded.withColumn("block", block)
@@ -260,7 +252,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
              .withColumn("i", F.least("block", "partner")).withColumn("j", F.greatest("block", "partner"))
              .withColumn("bin", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(bins)))
                          .otherwise(F.col("family"))))
-    edges = cells.groupBy("bin", "i", "j").applyInPandas(lambda rows: _links(rows, similarity), "u bigint, v bigint")
+    edges = cells.groupBy("bin", "i", "j").applyInPandas(lambda rows: _links(rows, n, similarity), "u bigint, v bigint")
     linked = connected_components(edges)
 
     roots = sets.join(linked, sets["name"] == linked["node"], "left").select(

@@ -89,6 +89,16 @@ def test_near_duplicates_against_all_pairs(spark, empty):
     assert ngram_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_copies_are_compared_from_their_texts(spark):
+    texts = [LONG, f"{LONG} end", " ".join(WORDS)]
+    names = [int(ngram_join.set_name(ngram_join.ngram_set(t, ngram_join._WordHashes())).view(np.int64)) for t in texts]
+    sent = pd.DataFrame({"text": texts, "set": names, "family": 1, "block": 0, "i": 0, "j": 0})
+    assert {frozenset(e) for e in ngram_join._links(sent, 4, 85).itertuples(index=False)} == {frozenset(names[:2])}
+    rows = [(1, texts[0]), (1, texts[2]), (2, texts[1]), (3, f"{texts[2]} end")]  # two texts have the same id
+    out = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in out) == [(1, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_names_of_fragments_are_sent_in_bounded_parts():
     rng = np.random.default_rng(6)
     texts = [" ".join(f"w{n}" for n in rng.integers(0, 9999, 1000)) for _ in range(1500)]
